@@ -26,3 +26,18 @@ def catalog_merge(products: DataFrame, changes: DataFrame) -> DataFrame:
               .agg(F.max(F.struct("src", "changed_at", "change_id", "op", *IMAGE_COLUMNS)).alias("r")))
     return (latest.where(F.col("r.op") != "delete")
             .select("product_id", *[F.col(f"r.{c}").alias(c) for c in IMAGE_COLUMNS]))
+
+
+# Reference SQL (DuckDB dialect), used by the tests.
+CATALOG_MERGE_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY changed_at DESC, change_id DESC) AS rn
+    FROM product_changes) WHERE rn = 1
+)
+SELECT p.product_id, p.name, p.category, p.subcategory, p.price, p.brand, p.description, p.tags, p.created_at
+FROM products p WHERE p.product_id NOT IN (SELECT product_id FROM latest)
+UNION ALL
+SELECT product_id, name, category, subcategory, price, brand, description, tags, created_at
+FROM latest WHERE op <> 'delete'
+"""

@@ -120,3 +120,33 @@ def reengagement_audience(lapsed: DataFrame, masked: DataFrame, gold: DataFrame,
             .select("customer_id", "first_name", "last_name", "loyalty_tier", "ltv_score",
                     "last_purchase_date", "top_category",
                     F.coalesce(F.col("active_offers"), F.lit(0)).cast("long").alias("active_offers")))
+
+
+# Reference SQL (DuckDB dialect) with the default parameters, used by the tests.
+CUSTOMER_LOOKUP_SQL = """
+SELECT customer_id, first_name, last_name, email, credit_card_last4, age_bucket, gender, loyalty_tier,
+       loyalty_points, ltv_score, string_split(preferred_categories, '|') AS preferred_categories,
+       last_purchase_date, created_at
+FROM customer_profiles
+WHERE customer_id IN (SELECT trim(k) FROM (VALUES ('CUST-000000001'), (' CUST-000000002 '),
+                      ('CUST-000000002'), ('cust-000000003'), ('CUST-999999999')) AS t(k))
+"""
+
+PURCHASE_SUMMARY_SQL = """
+SELECT c.customer_id, CAST(coalesce(p.n, 0) AS BIGINT) AS total_orders, coalesce(p.spend, 0.0) AS total_spend
+FROM customer_profiles c
+LEFT JOIN (SELECT customer_id, count(*) AS n,
+                  CAST(sum(CAST(total_amount AS DECIMAL(38, 10))) AS DOUBLE) AS spend
+           FROM purchase_history GROUP BY customer_id) p ON p.customer_id = c.customer_id
+"""
+
+RECENT_PURCHASES_SQL = """
+WITH k AS (
+  SELECT h.*, p.name, p.category,
+         row_number() OVER (PARTITION BY h.customer_id ORDER BY h.purchase_date DESC, h.transaction_id ASC) AS pos
+  FROM purchase_history h JOIN products p ON p.product_id = h.product_id
+)
+SELECT customer_id, CAST(pos AS INTEGER) AS pos, transaction_id, product_id, name, category, total_amount,
+       purchase_date
+FROM k WHERE pos <= 5
+"""

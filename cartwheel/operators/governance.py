@@ -108,3 +108,28 @@ def approx_percent_rank_at_least(customers: DataFrame, score: str, pct: float,
     ordered = F.coalesce(value, F.lit(float("-inf")))
     cutoff = customers.agg(F.percentile_approx(ordered, fraction, accuracy)).scalar()
     return value.isNotNull() & (value > cutoff)
+
+
+# Reference SQL (DuckDB dialect) with the default parameters, used by the tests.
+HIGH_VALUE_SEGMENT_EXACT_SQL = """
+WITH s AS (SELECT ltv_score, row_number() OVER (ORDER BY ltv_score) AS pos,
+                  count(*) OVER () AS n FROM customer_profiles WHERE ltv_score IS NOT NULL),
+cut AS (SELECT min(ltv_score) AS c FROM s WHERE pos = CAST(ceil(0.9 * n) AS BIGINT))
+SELECT customer_id, ltv_score,
+       CASE WHEN ltv_score IS NULL OR (SELECT c FROM cut) IS NULL THEN NULL
+            ELSE ltv_score >= (SELECT c FROM cut) END AS is_high_value
+FROM customer_profiles
+"""
+
+MASKED_CUSTOMER_VIEW_SQL = """
+SELECT customer_id, '****' AS first_name, '****' AS last_name, '****' AS email, '****' AS credit_card_last4,
+       age_bucket, gender, loyalty_tier, loyalty_points, ltv_score,
+       string_split(preferred_categories, '|') AS preferred_categories, last_purchase_date, created_at
+FROM customer_profiles
+"""
+
+CUSTOMER_NAME_SEARCH_SQL = """
+SELECT customer_id, first_name, last_name, email, loyalty_tier
+FROM customer_profiles
+WHERE lower(first_name) LIKE '%ri%' OR lower(last_name) LIKE '%ri%'
+"""

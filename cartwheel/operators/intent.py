@@ -101,3 +101,74 @@ def browsing_history(silver: DataFrame, n: int = 20) -> DataFrame:
             .where(F.col("pos") <= n)
             .select("customer_id", F.col("pos").cast("int").alias("pos"), "event_id", "event_type",
                     "category", "product_id", "product_name", "timestamp", "intent_score"))
+
+
+# Reference SQL (DuckDB dialect) at the default clock 2026-12-01 00:00:00 UTC, used by the tests.
+SCORE_EVENTS_SQL = """
+WITH e AS (
+  SELECT event_id, session_id, NULLIF(customer_id, '') AS customer_id, NULLIF(product_id, '') AS product_id,
+         event_type, NULLIF(search_term, '') AS search_term, category, "timestamp", device_type, referrer
+  FROM clickstream_events
+), w AS (
+  SELECT e.*, p.product_id AS p_id, p.category AS p_category, p.name AS p_name,
+         CAST(CASE e.event_type WHEN 'add_to_cart' THEN 5 WHEN 'search' THEN 3
+                                WHEN 'product_view' THEN 2 ELSE 1 END AS INTEGER) AS event_weight
+  FROM e LEFT JOIN products p ON p.product_id = e.product_id
+)
+SELECT event_id, session_id, customer_id, event_type, search_term,
+       CASE WHEN p_id IS NOT NULL THEN p_category ELSE category END AS category,
+       p_name AS product_name, product_id, "timestamp", device_type, referrer, event_weight,
+       event_weight * pow(2.0, -(epoch(TIMESTAMPTZ '2026-12-01 00:00:00+00')
+                                 - floor(epoch("timestamp"))) / 172800.0) AS intent_score
+FROM w
+"""
+
+CURRENT_INTERESTS_SQL = f"""
+WITH s AS ({SCORE_EVENTS_SQL}),
+g AS (
+  SELECT customer_id, category, sum(intent_score) AS intent_score
+  FROM s WHERE customer_id IS NOT NULL AND "timestamp" > TIMESTAMPTZ '2026-11-24 00:00:00+00'
+  GROUP BY customer_id, category
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id
+                               ORDER BY intent_score DESC, category ASC NULLS LAST) AS rnk
+  FROM g
+)
+SELECT customer_id, category, intent_score, CAST(rnk AS INTEGER) AS rank,
+       TIMESTAMPTZ '2026-12-01 00:00:00+00' AS updated_at
+FROM r WHERE rnk <= 3
+"""
+
+CURRENT_INTERESTS_FROZEN_SQL = f"""
+WITH s AS ({SCORE_EVENTS_SQL}),
+g AS (
+  SELECT customer_id, category, sum(intent_score) AS intent_score
+  FROM s WHERE customer_id IS NOT NULL AND "timestamp" > TIMESTAMPTZ '2026-11-26 00:00:00+00'
+  GROUP BY customer_id, category
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id
+                               ORDER BY intent_score DESC, category ASC NULLS LAST) AS rnk
+  FROM g
+)
+SELECT customer_id, category, intent_score, CAST(rnk AS INTEGER) AS rank,
+       TIMESTAMPTZ '2026-12-03 00:00:00+00' AS updated_at
+FROM r WHERE rnk <= 3
+"""
+
+RECENT_INTEREST_48H_SQL = f"""
+WITH s AS ({SCORE_EVENTS_SQL})
+SELECT customer_id, category, sum(intent_score) AS recent_score
+FROM s WHERE customer_id IS NOT NULL AND "timestamp" > TIMESTAMPTZ '2026-11-29 00:00:00+00'
+GROUP BY customer_id, category
+"""
+
+BROWSING_HISTORY_SQL = f"""
+WITH s AS ({SCORE_EVENTS_SQL}),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY "timestamp" DESC, event_id ASC) AS pos
+  FROM s WHERE customer_id IS NOT NULL
+)
+SELECT customer_id, CAST(pos AS INTEGER) AS pos, event_id, event_type, category, product_id, product_name,
+       "timestamp", intent_score
+FROM r WHERE pos <= 20
+"""

@@ -76,3 +76,31 @@ def normalize_clicks(raw: DataFrame, keep_landed_at: bool = False) -> DataFrame:
 def load_clickstream_events(raw: DataFrame) -> DataFrame:
     """The ten event columns (arrival time is not carried into the typed table)."""
     return normalize_clicks(raw)
+
+
+# Reference SQL (DuckDB dialect) stating what each load returns, used by the tests.
+LOAD_PRODUCTS_SQL = """
+SELECT product_id, name, category, subcategory, price, brand, description,
+       string_split(tags, '|') AS tags, created_at
+FROM products
+"""
+
+LOAD_CUSTOMER_PROFILES_SQL = """
+SELECT customer_id, first_name, last_name, email, credit_card_last4, age_bucket, gender, loyalty_tier,
+       loyalty_points, ltv_score, string_split(preferred_categories, '|') AS preferred_categories,
+       last_purchase_date, created_at
+FROM customer_profiles
+"""
+
+LOAD_PURCHASE_HISTORY_SQL = """
+SELECT transaction_id, customer_id, product_id, quantity, unit_price, total_amount, purchase_date, channel
+FROM purchase_history
+"""
+
+TYPED_CLICKS_SQL = """
+SELECT event_id, session_id, NULLIF(customer_id, '') AS customer_id, NULLIF(product_id, '') AS product_id,
+       event_type, NULLIF(search_term, '') AS search_term, category, "timestamp", device_type, referrer
+FROM clickstream_events
+"""
+
+LOAD_CLICKSTREAM_EVENTS_SQL = TYPED_CLICKS_SQL

@@ -137,3 +137,56 @@ def tier_category_daily_trend(clicks: DataFrame, customers: DataFrame, as_of: da
     return (joined.groupBy("day", "loyalty_tier", "category")
             .agg(F.sum("events").cast("long").alias("event_count"),
                  F.count(F.lit(1)).alias("unique_customers")))
+
+
+# Reference SQL (DuckDB dialect) at the default clock 2026-12-01 00:00:00 UTC, used by the tests.
+LIFETIME_VALUE_SQL = """
+SELECT customer_id, CAST(sum(CAST(total_amount AS DECIMAL(38, 10))) AS DOUBLE) AS lifetime_value,
+       CAST(count(*) AS BIGINT) AS total_orders
+FROM purchase_history GROUP BY customer_id
+"""
+
+CHURN_RISK_SQL = """
+SELECT c.customer_id, c.first_name, c.last_name, c.loyalty_tier, c.ltv_score, c.last_purchase_date
+FROM customer_profiles c
+WHERE c.ltv_score > 70 AND c.last_purchase_date < DATE '2026-11-01'
+  AND EXISTS (SELECT 1 FROM clickstream_events e
+              WHERE e.customer_id = c.customer_id AND e."timestamp" > TIMESTAMPTZ '2026-11-24 00:00:00+00')
+"""
+
+RECENT_CATEGORY_INTEREST_SQL = """
+SELECT NULLIF(customer_id, '') AS customer_id, category, CAST(count(*) AS BIGINT) AS browse_count,
+       CAST(count(DISTINCT session_id) AS BIGINT) AS sessions
+FROM clickstream_events WHERE "timestamp" > TIMESTAMPTZ '2026-11-24 00:00:00+00'
+GROUP BY NULLIF(customer_id, ''), category
+"""
+
+LAPSED_TOP_BROWSERS_SQL = """
+WITH ranked AS (
+  SELECT *, percent_rank() OVER (ORDER BY ltv_score ASC NULLS FIRST) AS pct FROM customer_profiles
+)
+SELECT customer_id, first_name, last_name, loyalty_tier, ltv_score, last_purchase_date
+FROM ranked r
+WHERE pct >= 0.90 AND last_purchase_date < DATE '2026-11-01'
+  AND EXISTS (SELECT 1 FROM clickstream_events e
+              WHERE e.customer_id = r.customer_id AND e.category = 'Denim'
+                AND e."timestamp" > TIMESTAMPTZ '2026-11-01 00:00:00+00')
+ORDER BY ltv_score DESC, customer_id
+"""
+
+TIER_CATEGORY_BREAKDOWN_SQL = """
+SELECT c.loyalty_tier, e.category, CAST(count(*) AS BIGINT) AS event_count,
+       CAST(count(DISTINCT e.customer_id) AS BIGINT) AS unique_customers
+FROM clickstream_events e JOIN customer_profiles c ON c.customer_id = e.customer_id
+WHERE e."timestamp" > TIMESTAMPTZ '2026-11-24 00:00:00+00'
+GROUP BY c.loyalty_tier, e.category
+ORDER BY c.loyalty_tier ASC NULLS LAST, event_count DESC, e.category ASC NULLS LAST
+"""
+
+TIER_CATEGORY_DAILY_TREND_SQL = """
+SELECT CAST(timezone('UTC', e."timestamp") AS DATE) AS day, c.loyalty_tier, e.category,
+       CAST(count(*) AS BIGINT) AS event_count, CAST(count(DISTINCT e.customer_id) AS BIGINT) AS unique_customers
+FROM clickstream_events e JOIN customer_profiles c ON c.customer_id = e.customer_id
+WHERE e."timestamp" > TIMESTAMPTZ '2026-11-24 00:00:00+00'
+GROUP BY 1, 2, 3
+"""

@@ -112,3 +112,19 @@ def offer_upsert(existing: DataFrame, new_offers: DataFrame) -> DataFrame:
     new_keys = new_offers.select(*UPSERT_KEY).distinct()
     kept = existing.join(new_keys, [existing[c].eqNullSafe(new_keys[c]) for c in UPSERT_KEY], "left_anti")
     return kept.select(*OFFER_COLUMNS).unionByName(new_offers.select(*OFFER_COLUMNS))
+
+
+# Reference SQL (DuckDB dialect) at the default clock 2026-12-01 00:00:00 UTC, used by the tests.
+ACTIVE_OFFERS_SQL = """
+SELECT offer_id, customer_id, offer_code, product_id, relevance_score, offer_type, discount_pct,
+       expires_at, created_at, session_id
+FROM personalized_offers WHERE expires_at > TIMESTAMPTZ '2026-12-01 00:00:00+00'
+ORDER BY customer_id ASC, relevance_score DESC NULLS FIRST, offer_id ASC
+"""
+
+OFFER_SUMMARY_SQL = """
+SELECT customer_id, CAST(count(*) AS BIGINT) AS active_offers, avg(relevance_score) AS avg_relevance,
+       max(discount_pct) AS max_discount
+FROM personalized_offers WHERE expires_at > TIMESTAMPTZ '2026-12-01 00:00:00+00'
+GROUP BY customer_id
+"""
