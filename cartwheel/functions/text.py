@@ -25,21 +25,32 @@ def token_bucket(token: Column, dims: int = DIMS) -> Column:
     return F.pmod(F.conv(F.substring(F.md5(token), 1, 8), 16, 10).cast("bigint"), F.lit(dims))
 
 
-def unit_vector(counts: Column) -> Column:
-    """Scale an array of doubles to unit length; an all-zero array stays zero."""
-    norm = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda acc, x: acc + x * x))
-    return F.when(norm > 0, F.transform(counts, lambda x: x / norm)).otherwise(counts)
+def _scaled(values: Column) -> Column:
+    """Unit-length copy of an array held in a lambda variable (evaluated once)."""
+    return F.aggregate(
+        values, F.lit(0.0), lambda acc, x: acc + x * x,
+        lambda sumsq: F.when(sumsq > 0, F.transform(values, lambda x: x / F.sqrt(sumsq))).otherwise(values),
+    )
+
+
+def unit_vector(values: Column) -> Column:
+    """Scale an array of doubles to unit length; an all-zero array stays zero.
+
+    The norm is computed once, in the finishing step of an ``aggregate``, so
+    the input is never re-evaluated per element.
+    """
+    return F.transform(F.array(values), _scaled)[0]
 
 
 def hashed_vector(text: Column, dims: int = DIMS) -> Column:
     """Unit-length hashed bag-of-words vector of ``text`` as ARRAY<DOUBLE>."""
     buckets = F.transform(tokens(text), lambda t: token_bucket(t, dims))
-    counts = F.aggregate(
+    return F.aggregate(
         buckets,
         F.array_repeat(F.lit(0.0), dims),
         lambda acc, b: F.transform(acc, lambda v, i: F.when(i == b, v + 1.0).otherwise(v)),
+        _scaled,
     )
-    return unit_vector(counts)
 
 
 def dot(a: Column, b: Column) -> Column:

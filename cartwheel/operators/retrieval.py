@@ -15,7 +15,7 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from cartwheel.functions.scoring import absolute_tie_key
-from cartwheel.functions.text import hashed_vector, norm
+from cartwheel.functions.text import hashed_vector, norm, unit_vector
 from cartwheel.plans.topk import blocked_top_k
 
 INDEX_COLUMNS = ["product_id", "name", "category", "price", "embedding"]
@@ -87,9 +87,8 @@ def model_vectors(products: DataFrame, embeddings: DataFrame, model_version: str
     vecs = (embeddings.where((F.col("model_version") == model_version) & F.col("embedding").isNotNull())
             .select("product_id", F.transform("embedding", lambda x: x.cast("double")).alias("v")))
     joined = vecs.join(products.select("product_id"), "product_id", "left_semi")
-    length = norm(F.col("v"))
-    return (joined.where(length > 0)
-            .select("product_id", F.transform("v", lambda x: x / length).alias("unit")))
+    return (joined.where(norm(F.col("v")) > 0)
+            .select("product_id", unit_vector(F.col("v")).alias("unit")))
 
 
 def similar_products(products: DataFrame, embeddings: DataFrame, model_version: str = "emb-v1",
