@@ -43,14 +43,15 @@ def unit_vector(values: Column) -> Column:
 
 
 def hashed_vector(text: Column, dims: int = DIMS) -> Column:
-    """Unit-length hashed bag-of-words vector of ``text`` as ARRAY<DOUBLE>."""
+    """Unit-length hashed bag-of-words vector of ``text`` as ARRAY<DOUBLE>.
+
+    The token buckets are bound once (as the element of a one-item array) and
+    counted per slot, so nothing upstream is re-evaluated per slot.
+    """
     buckets = F.transform(tokens(text), lambda t: token_bucket(t, dims))
-    return F.aggregate(
-        buckets,
-        F.array_repeat(F.lit(0.0), dims),
-        lambda acc, b: F.transform(acc, lambda v, i: F.when(i == b, v + 1.0).otherwise(v)),
-        _scaled,
-    )
+    slots = F.sequence(F.lit(0), F.lit(dims - 1))
+    return F.transform(F.array(buckets), lambda bs: _scaled(
+        F.transform(slots, lambda i: F.size(F.filter(bs, lambda b: b == i)).cast("double"))))[0]
 
 
 def dot(a: Column, b: Column) -> Column:

@@ -320,11 +320,11 @@ def merged_catalog(spark, base):
 
 
 def catalog_merge(spark, base):
-    """Apply the change feed and publish the merged catalog as a new version."""
+    """Apply the change feed to the given catalog and publish the result as a new table version.
+
+    The input catalog stays readable as it is until the new version is complete."""
     table = run_folder(spark, "catalog_merge") + "/products"
-    snapshots.publish(read_raw(spark, base, "products"), table)
-    merged = catalog.catalog_merge(snapshots.read_current(spark, table), read_raw(spark, base, "product_changes"))
-    return spark.read.parquet(snapshots.publish(merged, table))
+    return spark.read.parquet(snapshots.publish(merged_catalog(spark, base), table))
 
 
 def product_index_build(spark, base):
