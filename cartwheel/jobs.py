@@ -454,3 +454,22 @@ def governance_audit(spark, base):
     root = run_folder(spark, "governance_audit")
     run_setup(spark, base, root)
     return quality.governance_audit(spark, spark.read.parquet(f"{root}/customer_profiles"), list(PII_COLUMNS))
+
+
+def embed_products_with_model(spark, base, dims: int = 32):
+    """Index built with a learned text model instead of hashed words.
+
+    The model here is MLlib Word2Vec trained on the catalog's own
+    descriptions; any fitted Transformer or batch embedding callable can be
+    passed to :func:`cartwheel.operators.retrieval.embed_with_model` instead.
+    """
+    from pyspark.ml.feature import Word2Vec
+
+    from cartwheel.functions.text import tokens
+
+    products = typed_products(spark, base)
+    tokenised = products.withColumn("tokens", tokens(F.col("description")))
+    partitions = max(1, spark.sparkContext.defaultParallelism // 2)
+    model = Word2Vec(vectorSize=dims, minCount=1, inputCol="tokens", outputCol="vector", seed=42,
+                     maxIter=2, numPartitions=partitions).fit(tokenised)
+    return retrieval.embed_with_model(products, model)
