@@ -94,8 +94,14 @@ def recent_interest_48h(silver: DataFrame, as_of: datetime, hours: int = 48) ->
 
 
 def browsing_history(silver: DataFrame, n: int = 20) -> DataFrame:
-    """Each known shopper's ``n`` most recent scored clicks, newest first (pos 1)."""
-    w = Window.partitionBy("customer_id").orderBy(F.col("timestamp").desc(), F.col("event_id").asc())
+    """Each known shopper's ``n`` most recent scored clicks, newest first (pos 1).
+
+    Ties on time go to the smaller event id; copies of one event that differ
+    are then ordered by product, type and category so the result is repeatable.
+    """
+    w = Window.partitionBy("customer_id").orderBy(
+        F.col("timestamp").desc(), F.col("event_id").asc(), F.col("product_id").asc_nulls_last(),
+        F.col("event_type").asc_nulls_last(), F.col("category").asc_nulls_last())
     return (silver.where(F.col("customer_id").isNotNull())
             .withColumn("pos", F.row_number().over(w))
             .where(F.col("pos") <= n)
@@ -165,7 +171,9 @@ GROUP BY customer_id, category
 BROWSING_HISTORY_SQL = f"""
 WITH s AS ({SCORE_EVENTS_SQL}),
 r AS (
-  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY "timestamp" DESC, event_id ASC) AS pos
+  SELECT *, row_number() OVER (PARTITION BY customer_id
+                               ORDER BY "timestamp" DESC, event_id ASC, product_id ASC NULLS LAST,
+                                        event_type ASC NULLS LAST, category ASC NULLS LAST) AS pos
   FROM s WHERE customer_id IS NOT NULL
 )
 SELECT customer_id, CAST(pos AS INTEGER) AS pos, event_id, event_type, category, product_id, product_name,

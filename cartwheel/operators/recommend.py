@@ -23,6 +23,9 @@ REC_COLUMNS = ["customer_id", "query_text", "rank", "product_id", "name", "categ
 
 
 def _recommend(shopper_texts: DataFrame, index: DataFrame, k: int) -> DataFrame:
+    # The texts feed both the search and the join back; a reliable checkpoint in
+    # the shared checkpoint folder keeps the click aggregation from running twice.
+    shopper_texts = shopper_texts.checkpoint()
     hits = search_index(index, embed_queries(shopper_texts, "query_text"), k)
     return (shopper_texts.join(hits.withColumnRenamed("query", "query_text"), "query_text")
             .select(*REC_COLUMNS))

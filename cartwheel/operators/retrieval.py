@@ -94,7 +94,7 @@ def model_vectors(products: DataFrame, embeddings: DataFrame, model_version: str
 def similar_products(products: DataFrame, embeddings: DataFrame, model_version: str = "emb-v1",
                      k: int = 10) -> DataFrame:
     """Exact ``k`` nearest other products by cosine of the model vectors."""
-    unit = model_vectors(products, embeddings, model_version)
+    unit = model_vectors(products, embeddings, model_version).checkpoint()
     hits = blocked_top_k(unit.select(F.col("product_id").alias("qkey"), F.col("unit").alias("qvec")),
                          unit.select(F.col("product_id").alias("ikey"), F.col("unit").alias("ivec")),
                          k, exclude_self=True)
@@ -115,13 +115,13 @@ def similar_products_approx(products: DataFrame, embeddings: DataFrame, model_ve
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    unit = model_vectors(products, embeddings, model_version)
+    unit = model_vectors(products, embeddings, model_version).checkpoint()
     n = unit.agg(F.count(F.lit(1))).first()[0]
     if n == 0:
         return unit.select(F.col("product_id"), F.lit(1).alias("rank"),
                            F.col("product_id").alias("neighbor_id"), F.lit(0.0).alias("score")).limit(0)
     cells = clusters or max(1, int(round(np.sqrt(n) / 2)))
-    features = unit.withColumn("features", array_to_vector("unit"))
+    features = unit.withColumn("features", array_to_vector("unit")).checkpoint()
     model = KMeans(k=cells, seed=seed, maxIter=20, featuresCol="features", predictionCol="cell").fit(features)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     centre_col = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centers])
