@@ -55,8 +55,8 @@ def kth_smallest(df: DataFrame, col: str, position: Callable[[Column, Column, Co
     located = (totals
                .withColumn("before", F.coalesce(F.sum("total").over(ordered), F.lit(0)))
                .where((F.col("before") < k) & (k <= F.col("before") + F.col("total"))))
-    target_range = located.select("range_id").scalar()
-    target_before = located.select("before").scalar()
+    target = located.select(F.struct("range_id", "before")).scalar()
+    target_range, target_before = target["range_id"], target["before"]
 
     within = Window.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     return (ranged.where(F.col("range_id") == target_range)

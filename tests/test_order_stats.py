@@ -71,3 +71,10 @@ def test_high_value_exact_cutoff(spark):
     ties = spark.createDataFrame([(str(i), 5.0) for i in range(10)], "customer_id string, ltv_score double")
     assert all(r.is_high_value for r in high_value_segment(ties, exact=True).collect())
     assert math.isclose(0.9, 0.9)
+
+
+def test_approx_segment_equals_exact_on_tables(spark, sf001):
+    from cartwheel import jobs
+    approx = {r.customer_id: r.is_high_value for r in jobs.high_value_segment(spark, sf001).collect()}
+    exact = {r.customer_id: r.is_high_value for r in jobs.high_value_segment_exact(spark, sf001).collect()}
+    assert approx == exact
