@@ -67,14 +67,20 @@ def rank_interests(sums: DataFrame, group: list[str], k: int, score: str = "inte
     return sums.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def current_interests(silver: DataFrame, as_of: datetime, days: int = 7, k: int = 3) -> DataFrame:
+def current_interests(silver: DataFrame, as_of: datetime, days: int = 7, k: int = 3,
+                      rescore: bool = False, half_life_hours: float = 48.0) -> DataFrame:
     """Gold: each known shopper's top ``k`` categories by summed intent score.
 
     Keeps silver rows with a customer and an event time strictly after
     midnight UTC starting the date ``days`` before ``as_of``'s date (no upper
-    bound: future-dated clicks count). ``updated_at`` is ``as_of``.
+    bound: future-dated clicks count). ``updated_at`` is ``as_of``. Stored
+    scores are summed as they are (decay frozen at ingest); ``rescore=True``
+    decays every weight again at ``as_of`` instead.
     """
     since = lookback_midnight(as_of, days)
+    if rescore:
+        silver = silver.withColumn("intent_score", intent_decay(F.col("event_weight"), F.col("timestamp"),
+                                                                as_of, half_life_hours))
     sums = (silver
             .where(F.col("customer_id").isNotNull() & (F.col("timestamp") > ts_lit(since)))
             .groupBy("customer_id", "category")

@@ -28,3 +28,17 @@ def state_table_scan(spark: SparkSession, location: str, table: str,
         df = spark.read.jdbc(location, table, properties=properties or {})
         return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in RAW[table].fields])
     return read_raw(spark, location, table)
+
+
+def replace_table(df: DataFrame, name: str, database: str | None = None) -> DataFrame:
+    """Create or replace the catalog table ``[database.]name`` from ``df``; later steps scan it by name.
+
+    The database is created on demand. The rows are written in full before the
+    name points at them, so readers never see a half-written table.
+    """
+    spark = df.sparkSession
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        name = f"`{database}`.`{name}`"
+    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    return spark.table(name)

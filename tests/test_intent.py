@@ -87,3 +87,10 @@ def test_browsing_history_positions(spark, sf0001):
         items.sort()
         assert [p for p, _ in items] == list(range(1, len(items) + 1)) and len(items) <= 20
         assert all(a[1] >= b[1] for a, b in zip(items, items[1:]))
+
+
+def test_rescore_decays_again(silver):
+    later = AS_OF + timedelta(hours=48)
+    gold = {(r.customer_id, r.category): r.intent_score
+            for r in intent.current_interests(silver, later, rescore=True).collect()}
+    assert round(gold[("C1", "Denim")], 6) == 3.25

@@ -80,3 +80,11 @@ def test_masked_search_finds_no_real_name(spark, sf0001):
     masked = jobs.customer_name_search(spark, sf0001, term="Ri", role="marketing_role").count()
     stars = jobs.customer_name_search(spark, sf0001, term="**", role="marketing_role").count()
     assert real > 0 and masked == 0 and stars == jobs.typed_customers(spark, sf0001).count()
+
+
+def test_replace_table_by_name(spark):
+    from cartwheel.sources.tables import replace_table
+    first = replace_table(spark.range(3), "cartwheel_replace_check", database="cartwheel_test")
+    assert first.count() == 3
+    second = replace_table(spark.range(7), "cartwheel_replace_check", database="cartwheel_test")
+    assert second.count() == 7 and spark.table("cartwheel_test.cartwheel_replace_check").count() == 7
