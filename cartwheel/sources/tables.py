@@ -30,15 +30,17 @@ def state_table_scan(spark: SparkSession, location: str, table: str,
     return read_raw(spark, location, table)
 
 
-def replace_table(df: DataFrame, name: str, database: str | None = None) -> DataFrame:
+def replace_table(df: DataFrame, name: str, database: str | None = None,
+                  location: str | None = None) -> DataFrame:
     """Create or replace the catalog table ``[database.]name`` from ``df``; later steps scan it by name.
 
-    The database is created on demand. The rows are written in full before the
-    name points at them, so readers never see a half-written table.
+    The database is created on demand, at ``location`` when given (shared
+    storage on a cluster). Later steps read the table by name.
     """
     spark = df.sparkSession
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        where = f" LOCATION '{location}'" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
         name = f"`{database}`.`{name}`"
     df.write.mode("overwrite").format("parquet").saveAsTable(name)
     return spark.table(name)

@@ -84,7 +84,9 @@ def test_masked_search_finds_no_real_name(spark, sf0001):
 
 def test_replace_table_by_name(spark):
     from cartwheel.sources.tables import replace_table
-    first = replace_table(spark.range(3), "cartwheel_replace_check", database="cartwheel_test")
+    db = f"cartwheel_test_{uuid.uuid4().hex[:8]}"
+    location = _scratch(spark)
+    first = replace_table(spark.range(3), "replace_check", database=db, location=location)
     assert first.count() == 3
-    second = replace_table(spark.range(7), "cartwheel_replace_check", database="cartwheel_test")
-    assert second.count() == 7 and spark.table("cartwheel_test.cartwheel_replace_check").count() == 7
+    second = replace_table(spark.range(7), "replace_check", database=db, location=location)
+    assert second.count() == 7 and spark.table(f"{db}.replace_check").count() == 7
