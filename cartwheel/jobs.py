@@ -438,11 +438,11 @@ def run_setup(spark, base, root: str, role: str = MASKED_ROLE) -> DataFrame:
     report = checks[0]
     for c in checks[1:]:
         report = report.unionByName(c)
-    report.write.parquet(f"{root}/_checks")
-    result = spark.read.parquet(f"{root}/_checks")
+    report.write.parquet(f"{root}/check_report")
+    result = spark.read.parquet(f"{root}/check_report")
     failed = result.where(F.col("check").isin("row_count", "high_value_share") & ~F.col("passed")).count()
     if failed:
-        raise SetupCheckFailed(f"{failed} setup checks failed; see {root}/_checks")
+        raise SetupCheckFailed(f"{failed} setup checks failed; see {root}/check_report")
     return result
 
 
