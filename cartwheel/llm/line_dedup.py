@@ -2,18 +2,21 @@
 
 Each text is cut into lines; a line's key ignores surrounding white space and ASCII case. Keys are
 hashed to 64 bits, and only the hashes travel: one row for each distinct key of a document. Documents
-are counted for each hash, and those over the threshold go back to the documents that hold them, where
-the other lines are joined again in their order.
+are counted for each hash. Up to ``most_broadcast`` hashes over the threshold go to every task, and texts stay where they
+are; more than that are joined to the documents that hold them. The other lines are put together again in their order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from cartwheel.llm.storage import BROADCAST_ROWS, saved
+
 SPACE = b" \t\n\x0b\x0c\r"
 
 
@@ -36,23 +39,28 @@ def _hashes(min_chars: int):
     return run
 
 
-def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, n_lines, n_dropped = [], [], []
-        for text, common in zip(batch.column("__text").to_pylist(), batch.column("__common").to_pylist()):
-            lines, keys = line_keys(text)
-            common = set(common or ())
-            kept = [line for line, key in zip(lines, keys) if key not in common] if common else lines
-            texts.append(b"\n".join(kept))
-            n_lines.append(len(lines))
-            n_dropped.append(len(lines) - len(kept))
-        columns = [batch.column(k) for k in range(batch.num_columns - 2)]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.binary()), pa.array(n_lines), pa.array(n_dropped)],
-                                         [*batch.schema.names[:-2], "__text", "__lines", "__dropped"])
+def _without(shared: np.ndarray | None):
+    """Drop the lines whose keys are in ``shared`` (sorted), or else in the row's own list ``__common``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, n_lines, n_dropped = [], [], []
+            for text, own in zip(batch.column("__text").to_pylist(), batch.column("__common").to_pylist()):
+                lines, keys = line_keys(text)
+                if shared is not None:
+                    found = np.array([k for k in keys if k is not None], dtype=np.int64)
+                    own = found[shared[np.minimum(np.searchsorted(shared, found), len(shared) - 1)] == found].tolist() if len(shared) else None
+                common = set(own or ())
+                kept = [line for line, key in zip(lines, keys) if key not in common] if common else lines
+                texts.append(b"\n".join(kept))
+                n_lines.append(len(lines))
+                n_dropped.append(len(lines) - len(kept))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(texts, pa.binary()), pa.array(n_lines), pa.array(n_dropped)],
+                                             [*batch.schema.names[:-2], "__text", "__lines", "__dropped"])
+    return run
 
 
 def drop_common_lines(documents: DataFrame, min_documents: int = 10, min_chars: int = 1,
-                      count_texts: bool = False) -> DataFrame:
+                      count_texts: bool = False, most_broadcast: int = BROADCAST_ROWS) -> DataFrame:
     """``documents`` without the lines found in ``min_documents`` or more of them: all columns, ``n_lines``, ``n_dropped``.
 
     ``text`` holds the lines that stay. With ``count_texts``, documents with the same text count once, so that lines of
@@ -65,13 +73,18 @@ def drop_common_lines(documents: DataFrame, min_documents: int = 10, min_chars:
     text = F.col("text").cast("binary").alias("__text")
     keys = (documents.select(doc, text).mapInArrow(_hashes(min_chars), "__doc long, keys array<long>")
             .select("__doc", F.explode("keys").alias("key")))
-    common = keys.groupBy("key").agg(F.count_distinct("__doc").alias("n")).where(F.col("n") >= min_documents).select("key")
-    found = keys.join(common, "key").groupBy("__doc").agg(F.collect_set("key").alias("__common"))
+    common = saved(keys.groupBy("key").agg(F.count_distinct("__doc").alias("n")).where(F.col("n") >= min_documents).select("key"), "line_dedup")
     others = [c for c in columns if c != "text"]
-    rows = (documents.select(*others, doc, text).join(found, "__doc", "left")
-            .select(*others, "__text", "__common"))
+    rows = documents.select(*others, doc, text)
+    if common.count() <= most_broadcast:
+        shared = np.sort(common.toPandas()["key"].to_numpy(dtype=np.int64))
+        rows = rows.withColumn("__common", F.lit(None).cast("array<long>"))
+    else:
+        shared = None
+        rows = rows.join(keys.join(common, "key").groupBy("__doc").agg(F.collect_set("key").alias("__common")), "__doc", "left")
+    rows = rows.select(*others, "__text", "__common")
     schema = T.StructType([*documents.select(*others).schema, T.StructField("__text", T.BinaryType()),
                            T.StructField("__lines", T.LongType()), T.StructField("__dropped", T.LongType())])
-    return (rows.mapInArrow(_without, schema)
+    return (rows.mapInArrow(_without(shared), schema)
             .select(*[F.col("__text").cast("string").alias("text") if c == "text" else F.col(c) for c in columns],
                     F.col("__lines").alias("n_lines"), F.col("__dropped").alias("n_dropped")))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from cartwheel.llm.components import components
-from cartwheel.llm.storage import saved
+from cartwheel.llm.storage import broadcast_if_small, saved
 from cartwheel.llm.streams import group_bounds, packed, whole_groups
 from cartwheel.llm.superminhash import signatures
 from cartwheel.llm.words import SPACED, chunks, mix, word_hashes
@@ -198,7 +198,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
              .groupBy("cluster").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS),
                                                 F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("blocks")))
     texts = (documents.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("binary").alias("text"))
-             .join(clusters, "node").mapInArrow(_sets(words), "node long, cluster long, shingles binary"))
+             .join(broadcast_if_small(clusters), "node").mapInArrow(_sets(words), "node long, cluster long, shingles binary"))
     block = F.pmod(F.xxhash64("node"), "blocks")
     tasks = (texts.join(shape, "cluster").withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))

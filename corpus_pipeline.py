@@ -13,7 +13,7 @@ from cartwheel.llm.line_dedup import drop_common_lines
 from cartwheel.llm.mixing import mix_sources
 from cartwheel.llm.near_dedup import near_duplicates
 from cartwheel.llm.quality import keep_good
-from cartwheel.llm.storage import saved
+from cartwheel.llm.storage import broadcast_if_small, saved
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +31,8 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies. Rows that repeat an id stay or go together; rows without one stay."""
-    return docs.join(near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    copies = saved(near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct(), "near_copies")
+    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +43,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The corpus: as many rows of each document as the mix takes copies, numbered by ``copy`` from 1."""
-    copies = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("__copies"))
-    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["doc_id"])).drop(copies["doc_id"])
+    copies = saved(mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("__copies")), "copies")
+    return (docs.join(broadcast_if_small(copies), docs["doc_id"].eqNullSafe(copies["doc_id"])).drop(copies["doc_id"])
             .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "__copies"))).drop("__copies"))
 
 
