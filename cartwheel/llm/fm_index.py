@@ -73,8 +73,9 @@ class FmIndex:
     def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Suffix ranges ``[low, high)`` of equally long patterns (one a row), by backward search."""
         low = np.zeros(len(patterns), dtype=np.int64)
-        high = np.full(len(patterns), self.below[-1])
-        left = np.arange(len(patterns))
+        possible = (patterns < len(self.below) - 1).all(axis=1)
+        high = np.where(possible, self.below[-1], 0)
+        left = np.flatnonzero(possible)
         for column in reversed(range(patterns.shape[1])):
             symbol = patterns[left, column]
             low[left] = self.below[symbol] + self.rank(symbol, low[left])

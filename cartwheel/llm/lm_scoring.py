@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from cartwheel.llm.ngram_trie import NgramTrie
 from cartwheel.llm.storage import saved
-from cartwheel.llm.words import SPACED, mix, word_hashes
+from cartwheel.llm.words import SPACED, chunks, mix, word_hashes
 
 START, END = np.uint64(1), np.uint64(2)
 PRIOR = 50.0
-SHARDS, SHARD_TOKENS = 48, 3_000_000
+SHARDS, SHARD_TOKENS = 64, 2_000_000
 #: A word with this share of all tokens is spread over the shards; there are at most 500 of them.
 HOT_SHARE = 0.002
 REGISTERS = 1 << 14
@@ -42,7 +42,9 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             if size < PART_BYTES and k + 1 < len(texts):
                 continue
             held = texts[first:k + 1]
-            hashes, bounds = word_hashes(held, SPACED)
+            found = [word_hashes(some, SPACED) for _, some in chunks(held)]
+            hashes = np.concatenate([h for h, _ in found])
+            bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(b) for _, b in found]))])
             ends = bounds[1:] + np.arange(len(held))
             tokens = np.empty(len(hashes) + len(held), dtype=np.uint64)
             is_end = np.zeros(len(tokens), dtype=bool)
