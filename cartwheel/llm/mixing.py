@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from cartwheel.llm.storage import saved
+from cartwheel.llm.storage import broadcast_if_small, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 NEWTON_STEPS = 80
 CLASSES_PER_DOUBLING = 4
 PART_ROWS = 50_000
+CLASSES = "array<struct<class:int,n:bigint,extra:bigint>>"
 
 
 def _numbered(sources: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def _rate(size: Column, target: Column) -> Column:
 
 def _extra_copies(classes: Column, part: Column) -> Column:
     """How many documents of each size class get one more copy; ``classes`` go from long to short."""
-    start = F.struct(F.lit(0.0).alias("owed"), F.array().cast("array<struct<class:int,n:bigint,extra:bigint>>").alias("taken"))
+    start = F.struct(F.lit(0.0).alias("owed"), F.array().cast(CLASSES).alias("taken"))
 
     def add(state: Column, c: Column) -> Column:
         owed, mean = state["owed"] + part * c["words"], c["words"] / c["n"]
@@ -86,22 +87,23 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), ca
     sized = saved(documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
                                    .cast("long").alias("size")), "mixing")
     rated = source_targets(sized, weights, cap).withColumn("rate", _rate(F.col("source_size"), F.col("target")))
-    size_class = F.floor(F.log2("size") * CLASSES_PER_DOUBLING).cast("int")
+    size_class = F.when(F.col("size") > 0, F.floor(F.log2("size") * CLASSES_PER_DOUBLING).cast("int"))
     classes = (sized.where("size > 0").groupBy("source", size_class.alias("class"))
                .agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("words"))
                .groupBy("source").agg(F.array_sort(F.collect_list(F.struct((-F.col("class")).alias("order"), "n", "words"))).alias("classes")))
     extra = (rated.join(classes, rated["source"].eqNullSafe(classes["source"]), "left").drop(classes["source"])
-             .select("source", "source_size", "target", F.floor("rate").alias("whole"),
-                     F.map_from_entries(F.transform(
-                         _extra_copies(F.col("classes"), F.col("rate") - F.floor("rate")),
-                         lambda c: F.struct(c["class"], F.struct(c["n"], c["extra"])))).alias("extra")))
-    joined = (sized.join(extra, sized["source"].eqNullSafe(extra["source"])).drop(extra["source"])
-              .withColumn("class", size_class).withColumn("own", F.col("extra")[F.col("class")]).drop("extra"))
+             .withColumn("own", F.explode(F.concat(F.array(F.struct(F.lit(None).cast("int").alias("class"), F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("extra"))), F.coalesce(
+                 _extra_copies(F.col("classes"), F.col("rate") - F.floor("rate")), F.array().cast(CLASSES)))))
+             .select("source", "source_size", "target", F.floor("rate").alias("whole"), "own.*"))
+    # Joined by source and class, so that one large source does not meet in one task.
+    extra, sized = saved(extra, "mixing"), sized.withColumn("class", size_class)
+    joined = (sized.join(broadcast_if_small(extra), sized["source"].eqNullSafe(extra["source"]) & sized["class"].eqNullSafe(extra["class"]))
+              .drop(extra["source"], extra["class"]))
     place = F.xxhash64("doc_id")
-    dealt = joined.withColumn("part", F.when(F.col("own.n") > PART_ROWS, F.pmod(F.xxhash64("doc_id", "size"), F.ceil(F.col("own.n") / PART_ROWS)))
+    dealt = joined.withColumn("part", F.when(F.col("n") > PART_ROWS, F.pmod(F.xxhash64("doc_id", "size"), F.ceil(F.col("n") / PART_ROWS)))
                               .otherwise(0))
     i = F.row_number().over(Window.partitionBy("source", "class", "part").orderBy(place, "doc_id", "size"))
-    more = F.expr("(i * own.extra) div own.n - ((i - 1) * own.extra) div own.n")
+    more = F.expr("(i * extra) div n - ((i - 1) * extra) div n")
     return (dealt.withColumn("i", i.cast("long"))
             .withColumn("copies", F.when(F.col("size") > 0, F.col("whole") + more).otherwise(0).cast("long"))
             .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
