@@ -15,12 +15,12 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cartwheel.functions.scoring import absolute_tie_key
 
-QUERY_BLOCK_ROWS = 512
-ITEM_BLOCK_ROWS = 16384
+#: Rows of a block: 32 MB of 256 numbers each. A side is copied once for each block of the other.
+QUERY_BLOCK_ROWS = ITEM_BLOCK_ROWS = 16384
 TIE_DECIMALS = 9
 
 
@@ -43,12 +43,10 @@ def _top_k_block(k: int, exclude_self: bool):
             if exclude_self:
                 same = qkeys[:, None] == ikeys[None, :]
                 rounded[same] = -np.inf
-            take = min(k, len(ikeys) - (1 if exclude_self else 0))
-            if take <= 0:
-                continue
+            take = min(k, len(ikeys))
             kth = np.partition(rounded, rounded.shape[1] - take, axis=1)[:, rounded.shape[1] - take]
             for row in range(len(qkeys)):
-                cand = np.nonzero(rounded[row] >= kth[row])[0]
+                cand = np.nonzero((rounded[row] >= kth[row]) & (rounded[row] > -np.inf))[0]
                 # items are sorted by key, so index order breaks score ties by key
                 order = cand[np.lexsort((cand, -rounded[row, cand]))][:take]
                 out.append(pd.DataFrame({"qkey": qkeys[row], "ikey": ikeys[order],
@@ -71,12 +69,15 @@ def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, exclude_self: bo
                           items.agg(F.count(F.lit(1))).first()[0])
     q_blocks = max(1, math.ceil(n_queries / query_block_rows))
     i_blocks = max(1, math.ceil(n_items / item_block_rows))
-    q = (queries.select("qkey", "qvec")
-         .withColumn("qb", F.pmod(F.xxhash64("qkey"), F.lit(q_blocks)))
-         .withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(i_blocks - 1)))))
-    i = (items.select("ikey", "ivec")
-         .withColumn("ib", F.pmod(F.xxhash64("ikey"), F.lit(i_blocks)))
-         .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)))))
+    # All block keys are BIGINT: equal keys of different types would hash to different tasks and never meet.
+    def own(key: str, blocks: int) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(blocks).cast("bigint"))
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))
+
+    q = queries.select("qkey", "qvec", own("qkey", q_blocks).alias("qb"), every(i_blocks).alias("ib"))
+    i = items.select("ikey", "ivec", own("ikey", i_blocks).alias("ib"), every(q_blocks).alias("qb"))
     partial = (q.groupBy("qb", "ib").cogroup(i.groupBy("qb", "ib"))
                .applyInPandas(_top_k_block(k, exclude_self), "qkey string, ikey string, score double"))
     w = Window.partitionBy("qkey").orderBy(absolute_tie_key(F.col("score")).desc(), F.col("ikey").asc())
