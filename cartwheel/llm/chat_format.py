@@ -48,11 +48,12 @@ def fold_events(events: DataFrame) -> DataFrame:
     restarted = F.max(F.when(F.col("kind") == "regenerate", F.col("seq")))
     alive = (events.withColumn("cut", restarted.over(earlier_turns))
              .where(F.col("cut").isNull() | (F.col("seq") > F.col("cut")))
+             .withColumn("role", F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).over(turn))
              .withColumn("reset", F.max(F.when(F.coalesce("kind", F.lit("message")) != "delta", F.col("seq"))).over(turn))
              .where(F.col("reset").isNull() | (F.col("seq") >= F.col("reset"))))
     pieces = F.array_sort(F.collect_list(F.struct("seq", F.when(F.col("kind") == "regenerate", "").otherwise(F.coalesce("text", F.lit(""))).alias("text"))))
     return (alive.groupBy("conv_id", "turn")
-            .agg(F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).alias("role"), pieces.alias("pieces"))
+            .agg(F.max("role").alias("role"), pieces.alias("pieces"))
             .select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                     F.array_join(F.col("pieces.text"), "").alias("text")))
 

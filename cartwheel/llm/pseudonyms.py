@@ -101,7 +101,13 @@ def _address(text: str, key: bytes, back: bool) -> str | None:
 
 
 def _plain(kind: str) -> Callable[[str, bytes, bool], str]:
-    return lambda text, key, back: _characters(text, key, kind, back)
+    """Permute until the result has the kind's form again, so that invalid numbers are never made."""
+    def replace(text: str, key: bytes, back: bool) -> str:
+        new = _characters(text, key, kind, back)
+        while not re.fullmatch(KINDS[kind][0], new, re.ASCII):
+            new = _characters(new, key, kind, back)
+        return new
+    return replace
 
 
 def _email(text: str, key: bytes, back: bool) -> str:
