@@ -41,8 +41,10 @@ def relative_tie_key(score: Column) -> Column:
     zero or negative values sort below every positive one.
     """
     positive = score > 0
-    exponent = F.floor(F.log10(score))
-    mantissa = F.round(score / F.pow(F.lit(10.0), exponent), 9)
+    floor = F.floor(F.log10(score))
+    rounded = F.round(score / F.pow(F.lit(10.0), floor), 9)
+    carried = rounded >= 10
+    exponent, mantissa = F.when(carried, floor + 1).otherwise(floor), F.when(carried, rounded / 10).otherwise(rounded)
     return F.struct(
         F.when(positive, F.lit(1)).when(score == 0, F.lit(0)).otherwise(F.lit(-1)).alias("sign"),
         F.when(positive, exponent).otherwise(F.lit(0.0)).alias("exponent"),

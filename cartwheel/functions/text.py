@@ -60,3 +60,9 @@ def dot(a: Column, b: Column) -> Column:
 
 def norm(a: Column) -> Column:
     return F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x * x))
+
+
+def parse_whole(name: str) -> Column:
+    """The text column ``name`` as a variant if all of it is one JSON value; text after the value gives NULL."""
+    alone = F.try_parse_json(F.concat(F.lit("["), F.col(name), F.lit("]")))
+    return F.when(alone.isNotNull(), F.try_parse_json(F.col(name)))

@@ -8,7 +8,7 @@ them under the shared ``spark.checkpoint.dir`` and return what they wrote.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -144,8 +144,10 @@ def tag_pii_columns(spark, base):
 
 
 def high_value_segment(spark, base):
-    return governance.high_value_segment(typed_customers(spark, base)).select(
-        "customer_id", "ltv_score", "is_high_value")
+    """Write customer profiles with ``is_high_value`` and return the flags as written."""
+    path = run_folder(spark, "high_value_segment")
+    governance.high_value_segment(typed_customers(spark, base)).write.parquet(path)
+    return spark.read.parquet(path).select("customer_id", "ltv_score", "is_high_value")
 
 
 def high_value_segment_exact(spark, base):
@@ -154,7 +156,9 @@ def high_value_segment_exact(spark, base):
 
 
 def masked_customer_view(spark, base, role: str = MASKED_ROLE):
-    return governance.masked_customer_view(typed_customers(spark, base), role)
+    """Publish the view ``customer_profiles_masked``, the only customer table for readers, and return its rows."""
+    governance.masked_customer_view(typed_customers(spark, base), role).createOrReplaceTempView("customer_profiles_masked")
+    return spark.table("customer_profiles_masked")
 
 
 def customer_name_search(spark, base, term: str = "Ri", role: str = "support_role"):
@@ -198,6 +202,14 @@ def tier_category_breakdown_approx(spark, base, as_of: datetime = AS_OF):
                                                     as_of)
 
 
+def daily_tier_category_sketches(spark, base, as_of: datetime = AS_OF):
+    """Write daily customer sketches of all days, then estimate days and weeks from the stored table."""
+    path = run_folder(spark, "daily_tier_category_sketches")
+    all_days = (as_of.date() - date(1970, 1, 1)).days
+    marketing.daily_tier_category_sketches(typed_clicks(spark, base), typed_customers(spark, base), as_of, all_days).write.parquet(path)
+    return marketing.sketch_day_ranges(spark.read.parquet(path))
+
+
 def tier_category_daily_trend(spark, base, as_of: datetime = AS_OF):
     return marketing.tier_category_daily_trend(typed_clicks(spark, base), typed_customers(spark, base), as_of)
 

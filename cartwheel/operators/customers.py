@@ -18,7 +18,7 @@ def keys_frame(spark: SparkSession, keys, trim: bool = False) -> DataFrame:
     """Distinct requested customer IDs as a one-column DataFrame."""
     df = spark.createDataFrame([(k,) for k in keys], "customer_id string")
     if trim:
-        df = df.select(F.trim(F.col("customer_id")).alias("customer_id"))
+        df = df.select(F.btrim(F.col("customer_id"), F.lit(" \t\n\x0b\x0c\r")).alias("customer_id"))
     return df.distinct()
 
 

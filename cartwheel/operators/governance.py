@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from cartwheel.functions.masking import PII_TAG, mask_value, tag_columns
@@ -29,10 +31,10 @@ def masked_customer_view(customers: DataFrame, role: str, columns=PII_COLUMNS) -
 def customer_name_search(masked: DataFrame, term: str) -> DataFrame:
     """Masked-view rows whose lower-cased first or last name is LIKE ``%term%``.
 
-    The term is neither trimmed nor escaped, so ``%`` and ``_`` are wildcards.
+    The term is not trimmed; ``%`` and ``_`` are wildcards and a backslash is itself.
     Searching the masked view means a masked reader can never find a real name.
     """
-    pattern = "%" + term.lower() + "%"
+    pattern = "%" + term.lower().replace("\\", "\\\\") + "%"
     hit = F.lower(F.col("first_name")).like(pattern) | F.lower(F.col("last_name")).like(pattern)
     return masked.where(F.coalesce(hit, F.lit(False))).select(
         "customer_id", "first_name", "last_name", "email", "loyalty_tier")
@@ -92,7 +94,7 @@ def approx_percent_rank_at_least(customers: DataFrame, score: str, pct: float,
     """Approximate form of :func:`percent_rank_at_least` from one quantile sketch.
 
     NULL scores are placed below every number, and the cutoff is the sketch's
-    value near 1-based position ``pct * (n - 1)`` (rank error at most
+    value near 1-based position ``ceil(pct * (n - 1))`` (rank error at most
     n / ``accuracy``); rows pass when their score exceeds it. The sketch is
     merged from per-task partials, so no sort of the table is needed. Equal
     scores always get the same answer.
@@ -104,7 +106,7 @@ def approx_percent_rank_at_least(customers: DataFrame, score: str, pct: float,
     if pct <= 0:
         return F.lit(True)
     # percentile_approx takes a literal fraction, hence the row count first.
-    fraction = min(1.0, max(0.0, (pct * (n_rows - 1) - 0.5) / n_rows))
+    fraction = min(1.0, max(0.0, (math.ceil(pct * (n_rows - 1)) - 0.5) / n_rows))
     ordered = F.coalesce(value, F.lit(float("-inf")))
     cutoff = customers.agg(F.percentile_approx(ordered, fraction, accuracy)).scalar()
     return value.isNotNull() & (value > cutoff)

@@ -117,6 +117,24 @@ def daily_tier_category_sketches(clicks: DataFrame, customers: DataFrame, as_of:
                  F.hll_sketch_agg("customer_id", lg_config_k).alias("customers_sketch")))
 
 
+def sketch_day_ranges(sketches: DataFrame, days: int = 7) -> DataFrame:
+    """Stored daily sketches with distinct customers of each day and of the ``days`` dates ending with it.
+
+    Every sketch goes to the dates whose range holds it and is merged there, so no click is read again.
+    """
+    keys = ["day", "loyalty_tier", "category"]
+    ahead = F.explode(F.sequence("day", F.date_add("day", days - 1)))
+    merged = (sketches.select("loyalty_tier", "category", "customers_sketch", ahead.alias("day")).groupBy(*keys)
+              .agg(F.hll_sketch_estimate(F.hll_union_agg("customers_sketch", True)).cast("long").alias("in_range"))
+              .withColumnsRenamed({key: f"__{key}" for key in keys}))
+    same = F.lit(True)
+    for key in keys:
+        same = same & F.col(key).eqNullSafe(F.col(f"__{key}"))
+    return sketches.join(merged, same).select(
+        *keys, "event_count", F.col("customers_sketch").alias("customer_sketch"),
+        F.hll_sketch_estimate("customers_sketch").cast("long").alias("unique_customers"), F.col("in_range").alias(f"unique_customers_{days}d"))
+
+
 def tier_category_breakdown_approx(clicks: DataFrame, customers: DataFrame, as_of: datetime,
                                    days: int = 7) -> DataFrame:
     """As :func:`tier_category_breakdown` with distinct customers merged from daily HLL sketches."""

@@ -76,7 +76,7 @@ def conform_offers(rows: DataFrame, as_of: datetime) -> DataFrame:
             _missing("expires_at"),
             _too_long("customer_id", 50), _too_long("offer_code", 50), _too_long("product_id", 50),
             _too_long("session_id", 100),
-            (F.col("offer_type").isNotNull() & ~F.col("offer_type").isin(*OFFER_TYPES), "bad_offer_type"),
+            (~F.coalesce(F.col("offer_type").isin(*OFFER_TYPES), F.lit(False)), "bad_offer_type"),
             (F.col("discount_pct").isNotNull()
              & ~F.col("discount_pct").between(0, MAX_DISCOUNT), "bad_discount_pct"),
         ).alias("reasons"),

@@ -12,6 +12,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from cartwheel.functions.text import parse_whole
 from cartwheel.functions.time import ts_lit
 from cartwheel.operators.loads import split_pipe
 from cartwheel.operators.retrieval import embed_queries, search_index
@@ -126,7 +127,8 @@ def style_assistant_batch(customers: DataFrame, gold: DataFrame, recent: DataFra
                    F.coalesce("purchases", F.array().cast(f"array<{PURCHASE_ITEM}>")).alias("purchases"),
                    F.coalesce("candidates", F.array().cast(f"array<{CANDIDATE_ITEM}>")).alias("candidates")))
     return doc.withColumn("context_json", F.to_json(F.struct(
-        "customer_id", "query_text", "interests", "purchases", "candidates")))
+        "customer_id", "query_text", "interests", "purchases", "candidates"),
+        {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}))
 
 
 def parse_recommendations(responses: DataFrame) -> DataFrame:
@@ -139,7 +141,7 @@ def parse_recommendations(responses: DataFrame) -> DataFrame:
     """
     parsed = responses.select(
         "response_id", "customer_id", "response_text",
-        F.try_parse_json(F.col("response_text")).alias("v"),
+        parse_whole("response_text").alias("v"),
     ).withColumn("is_object", F.coalesce(F.schema_of_variant("v").startswith("OBJECT"), F.lit(False)))
     items = F.try_variant_get(F.col("v"), "$.recommended_products", "array<variant>")
     exploded = parsed.select(

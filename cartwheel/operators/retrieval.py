@@ -7,7 +7,7 @@ computed JVM-side. ``embed_with_model`` plugs in any learned model instead.
 
 from __future__ import annotations
 
-from typing import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -168,7 +168,7 @@ def embed_with_model(products: DataFrame, embedder: Callable[[list], np.ndarray]
                               unit_vector(vector_to_array("vector").cast("array<double>")).alias("embedding"))
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def encode(batches):
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             mat = np.asarray(embedder(texts.fillna("").tolist()), dtype=np.float64)
             lengths = np.linalg.norm(mat, axis=1, keepdims=True)
