@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES, CHUNK_TEXTS = 1 << 20, 1000
 
 
 def _codes(separators: set[int]) -> np.ndarray:
@@ -65,12 +65,12 @@ def word_hashes(texts: list[bytes], codes: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def chunks(texts: list[bytes | None]) -> Iterator[tuple[int, list[bytes]]]:
-    """Runs of texts of about CHUNK_BYTES in all, with each run's first index; null counts as empty."""
+    """Runs of at most CHUNK_TEXTS texts and about CHUNK_BYTES, with each run's first index; null counts as empty."""
     first, held, size = 0, [], 0
     for k, text in enumerate(texts):
         held.append(text or b"")
         size += len(held[-1])
-        if size >= CHUNK_BYTES:
+        if size >= CHUNK_BYTES or len(held) >= CHUNK_TEXTS:
             yield first, held
             first, held, size = k + 1, [], 0
     if held:

@@ -14,15 +14,18 @@ from cartwheel.llm.mixing import mix_sources
 from cartwheel.llm.near_dedup import near_duplicates
 from cartwheel.llm.quality import keep_good
 from cartwheel.llm.storage import broadcast_if_small, saved
+from cartwheel.session import configure
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    configure(spark)
     return keep_good(docs)
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that ten different texts share. Word-for-word copies count once here; the next stage removes them."""
+    configure(spark)
     cleaned = drop_common_lines(docs, count_texts=True)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -31,18 +34,21 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies. Rows that repeat an id stay or go together; rows without one stay."""
+    configure(spark)
     copies = saved(near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct(), "near_copies")
     return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth stands in a benchmark."""
+    configure(spark)
     found = contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return found.where(~F.col("contaminated")).select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The corpus: as many rows of each document as the mix takes copies, numbered by ``copy`` from 1."""
+    configure(spark)
     copies = saved(mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("__copies")), "copies")
     return (docs.join(broadcast_if_small(copies), docs["doc_id"].eqNullSafe(copies["doc_id"])).drop(copies["doc_id"])
             .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "__copies"))).drop("__copies"))
