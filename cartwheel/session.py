@@ -12,11 +12,14 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Texts of any length pass through Python: bound batches by size, so that workers stay small.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "4000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings every job assumes (UTC clock, AQE, Arrow)."""
+    """Apply the runtime settings every job assumes (UTC clock, AQE, bounded Arrow batches)."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
     return spark
