@@ -18,7 +18,7 @@ TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 def tokens(text: Column) -> Column:
     """Lower-cased tokens of ``text``, empty pieces dropped; NULL text gives []."""
     parts = F.split(F.lower(F.coalesce(text, F.lit(""))), TOKEN_SPLIT)
-    return F.filter(parts, lambda t: F.length(t) > 0)
+    return F.array_remove(parts, "")
 
 
 def token_bucket(token: Column, dims: int = DIMS) -> Column:
@@ -45,13 +45,26 @@ def unit_vector(values: Column) -> Column:
 def hashed_vector(text: Column, dims: int = DIMS) -> Column:
     """Unit-length hashed bag-of-words vector of ``text`` as ARRAY<DOUBLE>.
 
-    The token buckets are bound once (as the element of a one-item array) and
-    counted per slot, so nothing upstream is re-evaluated per slot.
+    Only the buckets in use are counted, in order; the slots between them are
+    filled with runs of zeros. The cost follows the words of the text, not ``dims``.
     """
+    def counted(buckets: Column) -> Column:
+        return F.transform(F.array_sort(F.array_distinct(buckets)), lambda slot: F.struct(
+            slot.cast("int").alias("slot"),
+            (F.size(buckets) - F.size(F.array_remove(buckets, slot))).cast("double").alias("n")))
+
+    def laid_out(used: Column) -> Column:
+        def slot_before(i: Column) -> Column:
+            return F.coalesce(F.get(used, i - 1)["slot"], F.lit(-1))
+
+        return F.aggregate(used, F.lit(0.0), lambda acc, u: acc + u["n"] * u["n"], lambda sumsq: F.concat(
+            F.flatten(F.transform(used, lambda u, i: F.concat(
+                F.array_repeat(F.lit(0.0), u["slot"] - slot_before(i) - 1), F.array(u["n"] / F.sqrt(sumsq))))),
+            F.array_repeat(F.lit(0.0), F.lit(dims - 1) - slot_before(F.size(used)))))
+
+    # One-item arrays bind a value once, so that nothing upstream is evaluated again for each use.
     buckets = F.transform(tokens(text), lambda t: token_bucket(t, dims))
-    slots = F.sequence(F.lit(0), F.lit(dims - 1))
-    return F.transform(F.array(buckets), lambda bs: _scaled(
-        F.transform(slots, lambda i: F.size(F.filter(bs, lambda b: b == i)).cast("double"))))[0]
+    return F.transform(F.transform(F.array(buckets), counted), laid_out)[0]
 
 
 def dot(a: Column, b: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import AS_OF
 from cartwheel.operators import intent, loads
-from cartwheel.sources.tables import read_raw
+from cartwheel.sources.tables import read_raw, state_table_scan
 
 
 def typed_products(spark: SparkSession, base: str) -> DataFrame:
@@ -218,7 +218,7 @@ def reengagement_audience(spark, base, as_of: datetime = AS_OF, role: str = MASK
     lapsed = lapsed_top_browsers(spark, base, as_of)
     return customers.reengagement_audience(
         lapsed, masked_customer_view(spark, base, role), gold(spark, base, as_of),
-        read_raw(spark, base, "personalized_offers"), as_of)
+        state_table_scan(spark, base, "personalized_offers"), as_of)
 
 
 # --- customer views ----------------------------------------------------------
@@ -252,7 +252,7 @@ def portal_customer_table(spark, base, as_of: datetime = AS_OF, role: str = MASK
     """Precompute the portal's serving table, written sorted by customer_id."""
     table = customers.portal_customer_table(
         masked_customer_view(spark, base, role), typed_purchases(spark, base),
-        read_raw(spark, base, "personalized_offers"), gold(spark, base, as_of), as_of)
+        state_table_scan(spark, base, "personalized_offers"), gold(spark, base, as_of), as_of)
     path = run_folder(spark, "portal_customer_table") + "/portal"
     folder = snapshots.publish(table.repartitionByRange("customer_id"), path, sort_by=["customer_id"])
     return spark.read.parquet(folder)
@@ -261,7 +261,7 @@ def portal_customer_table(spark, base, as_of: datetime = AS_OF, role: str = MASK
 # --- offers and sessions -----------------------------------------------------
 
 def raw_offers(spark, base):
-    return read_raw(spark, base, "personalized_offers")
+    return state_table_scan(spark, base, "personalized_offers")
 
 
 def active_offers(spark, base, as_of: datetime = AS_OF):
@@ -310,12 +310,12 @@ def offer_upsert(spark, base, as_of: datetime = AS_OF):
 
 
 def conform_sessions(spark, base, as_of: datetime = AS_OF):
-    return sessions.conform_sessions(read_raw(spark, base, "active_sessions"), as_of)
+    return sessions.conform_sessions(state_table_scan(spark, base, "active_sessions"), as_of)
 
 
 def session_store_upsert(spark, base, as_of: datetime = AS_OF):
     """Merge accepted session updates and publish the session table as a new version."""
-    checked = sessions.conform_sessions(read_raw(spark, base, "active_sessions"), as_of)
+    checked = sessions.conform_sessions(state_table_scan(spark, base, "active_sessions"), as_of)
     merged = sessions.session_store_upsert(checked.where(F.col("accepted")))
     table = run_folder(spark, "session_store_upsert") + "/sessions"
     return spark.read.parquet(snapshots.publish(merged, table, sort_by=["session_id"]))
@@ -420,11 +420,15 @@ class SetupCheckFailed(RuntimeError):
     """A row-count or high-value-share check of the setup job failed."""
 
 
+def governed_customers(spark, base) -> DataFrame:
+    """Customer profiles with the high-value flag and the tags of personal data."""
+    return governance.tag_pii_columns(governance.high_value_segment(typed_customers(spark, base)))
+
+
 def run_setup(spark, base, root: str, role: str = MASKED_ROLE) -> DataFrame:
     """Load, flag, tag, mask and validate; the check report is written before any failure."""
     typed = _typed_tables(spark, base)
-    flagged = governance.tag_pii_columns(governance.high_value_segment(typed["customer_profiles"]))
-    typed["customer_profiles"] = flagged
+    typed["customer_profiles"] = governed_customers(spark, base)
     for name, keys in CLUSTER_KEYS.items():
         snapshots.clustered_write(typed[name], keys, f"{root}/{name}")
     register_mask_function(spark)
@@ -463,9 +467,11 @@ def setup_governed_tables(spark, base):
 
 
 def governance_audit(spark, base):
-    root = run_folder(spark, "governance_audit")
-    run_setup(spark, base, root)
-    return quality.governance_audit(spark, spark.read.parquet(f"{root}/customer_profiles"), list(PII_COLUMNS))
+    """Audit the tags of the customer table as written; the other tables of the setup are not touched."""
+    path = run_folder(spark, "governance_audit") + "/customer_profiles"
+    snapshots.clustered_write(governed_customers(spark, base), CLUSTER_KEYS["customer_profiles"], path)
+    register_mask_function(spark)
+    return quality.governance_audit(spark, spark.read.parquet(path), list(PII_COLUMNS))
 
 
 def embed_products_with_model(spark, base, dims: int = 32):

@@ -9,6 +9,7 @@ append is the switch. This assumes one writer per table.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -58,15 +59,20 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+#: Rows that one file of a clustered table holds, at about 100 bytes a row a few hundred MB.
+FILE_ROWS = 4_000_000
+
+
 def clustered_write(df: DataFrame, keys: list[str], path: str, partitions: int | None = None) -> None:
     """Lay ``df`` out by ``keys``: range-partitioned and sorted, replacing ``path``.
 
     Each file covers a narrow key range, so Parquet min/max statistics let
     filters on the keys skip files and row groups. ``__row_hash`` is a final
     range key so that a single hot key value (a NULL or very active shopper)
-    is split across several files instead of one task.
+    is split across several files instead of one task. The number of files
+    follows the row count, with at least one for each core.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / FILE_ROWS))
     spread = F.xxhash64(*[F.col(c) for c in df.columns])
     (df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], spread)
      .sortWithinPartitions(*keys)

@@ -103,3 +103,14 @@ def test_session_state_snapshot_matches_gold_at_session_start(spark, sf0001):
         got = [(s.category, s.rank, s.intent_score) for s in row.intent_snapshot]
         assert [(c, k) for c, k, _ in got] == [(c, k) for c, k, _ in want]
         assert all(abs(a[2] - b[2]) <= 1e-9 * max(1.0, abs(b[2])) for a, b in zip(got, want))
+
+
+def test_session_items_keep_only_text_as_text(spark):
+    # a made-up cart whose product ids have several JSON types
+    cart = '[{"product_id": 5, "quantity": 1}, {"product_id": "5", "price": 2}, {"quantity": "x"}]'
+    rows = spark.createDataFrame([("s", "c", datetime(2026, 11, 1), None, cart, '[{"category": 7, "rank": 1}]')],
+                                 "session_id string, customer_id string, last_seen timestamp, current_category string, "
+                                 "cart_items string, intent_snapshot string")
+    row = sessions.session_store_upsert(rows).first()
+    assert [tuple(i) for i in row.cart_items] == [(None, 1, None), ("5", None, 2.0), (None, None, None)]
+    assert [tuple(i) for i in row.intent_snapshot] == [(None, None, 1)]
