@@ -9,12 +9,14 @@ them under the shared ``spark.checkpoint.dir`` and return what they wrote.
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import AS_OF
 from cartwheel.operators import intent, loads
-from cartwheel.sources.tables import read_raw, state_table_scan
+from cartwheel.functions.time import utc_day
+from cartwheel.sources.tables import read_raw, replace_table, state_table_scan
 
 
 def typed_products(spark: SparkSession, base: str) -> DataFrame:
@@ -86,7 +88,7 @@ def browsing_history(spark, base, as_of: datetime = AS_OF):
 # --- governance --------------------------------------------------------------
 
 from cartwheel.functions.masking import register_mask_function, tagged_columns  # noqa: E402
-from cartwheel.operators import (catalog, customers, governance, marketing, offers, quality,  # noqa: E402
+from cartwheel.operators import (catalog, customers, governance, marketing, offers, outcomes, quality,  # noqa: E402
                                  recommend, retrieval, sessions)
 from cartwheel.schemas import CUSTOMER_TYPED, PII_COLUMNS  # noqa: E402
 from cartwheel.session import run_folder  # noqa: E402
@@ -491,3 +493,82 @@ def embed_products_with_model(spark, base, dims: int = 32):
     model = Word2Vec(vectorSize=dims, minCount=1, inputCol="tokens", outputCol="vector", seed=42,
                      maxIter=2, numPartitions=partitions).fit(tokenised)
     return retrieval.embed_with_model(products, model)
+
+
+# --- published tables and follow-up ------------------------------------------
+
+def publish_marketing_tables(spark, base, as_of: datetime = AS_OF, database: str = "marketing"):
+    """Publish the four tables that marketers query by name, personal data masked, and report their columns as read back."""
+    root = run_folder(spark, "publish_marketing_tables")
+    tables = {
+        "customer_profiles": governance.masked_customer_view(governance.high_value_segment(typed_customers(spark, base)), MASKED_ROLE),
+        "purchase_history": typed_purchases(spark, base),
+        "clickstream_silver": snapshots.clustered(silver(spark, base, as_of), ["customer_id", "category"]),
+        "customer_current_interests": gold(spark, base, as_of),
+    }
+    published = [quality.column_report(replace_table(df, name, database, f"{root}/schema", f"{root}/{name}"), name)
+                 for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, published)
+
+
+def silver_catalog_backfill(spark, base, as_of: datetime = AS_OF):
+    """Store silver by event date, then publish a version with the changed catalog's names and categories.
+
+    The first version stays readable until the second is complete, and its scores are kept."""
+    table = run_folder(spark, "silver_catalog_backfill") + "/silver"
+
+    def store(rows: DataFrame) -> DataFrame:
+        dated = rows.withColumn("event_date", utc_day(F.col("timestamp"))).hint("rebalance", "event_date")
+        folder = snapshots.publish(dated, table, ["event_date", "customer_id", "category"], ["event_date"])
+        return spark.read.parquet(folder).select(*intent.SILVER_COLUMNS)
+
+    return store(catalog.backfill_silver(store(silver(spark, base, as_of)), merged_catalog(spark, base)))
+
+
+def offer_baskets(spark, base, as_of: datetime = AS_OF):
+    """Publish each shopper's open offers with their latest session and cart, sorted for lookup by customer.
+
+    ``base`` is a folder or a JDBC address; offers and sessions are checked, stored and read back first."""
+    table = run_folder(spark, "offer_baskets")
+    stored = spark.read.parquet(publish_offer_store(spark, base, table, as_of))
+    baskets = offers.offer_baskets(stored, session_store_upsert(spark, base, as_of), as_of)
+    folder = snapshots.publish(baskets.repartitionByRange("customer_id"), f"{table}/baskets", sort_by=["customer_id"])
+    return spark.read.parquet(folder)
+
+
+CUSTOMER_TABLES = ["customer_profiles", "purchase_history", "clickstream_events", "personalized_offers", "active_sessions",
+                   "recommendation_responses"]
+
+
+def erase_customers(spark, base, customer_ids=("CUST-000000001", "CUST-000000002", "CUST-000000003"), derived=()):
+    """Write a version of every customer table without the given shoppers and report the rows removed.
+
+    ``derived`` names folders of published tables with a ``customer_id``; each gets a new current version without them.
+    Files of earlier versions are never deleted here: expire them with the storage's own retention."""
+    root, keys = run_folder(spark, "erase_customers"), customers.keys_frame(spark, customer_ids, trim=True)
+    for table in derived:
+        snapshots.publish(customers.without_customers(snapshots.read_current(spark, table), keys), table)
+    reports = []
+    for name in CUSTOMER_TABLES:
+        given = state_table_scan(spark, base, name)
+        left = spark.read.parquet(snapshots.publish(customers.without_customers(given, keys), f"{root}/{name}"))
+        counts = given.agg(F.count(F.lit(1)).alias("rows_before")).withColumn("rows_left", left.agg(F.count(F.lit(1))).scalar())
+        reports.append(counts.select(F.lit(name).alias("table_name"), "rows_before",
+                                     (F.col("rows_before") - F.col("rows_left")).alias("rows_erased"), "rows_left"))
+    return reduce(DataFrame.unionByName, reports)
+
+
+BACKTEST_CUTOFFS = [datetime(2026, 11, day, tzinfo=AS_OF.tzinfo) for day in (10, 17, 24)]
+
+
+def interest_backtest(spark, base, cutoffs=tuple(BACKTEST_CUTOFFS), half_lives=(24, 48, 96)):
+    """How often interests at each cutoff and half-life foretold the categories put in carts in the next week."""
+    events = loads.normalize_clicks(read_raw(spark, base, "clickstream_events"), keep_landed_at=True)
+    return outcomes.interest_backtest(events, typed_products(spark, base), list(cutoffs), list(half_lives))
+
+
+def recommendation_outcomes(spark, base, days: int = 7):
+    """Whether each product that the assistant recommended was clicked, put in the cart or bought within ``days``."""
+    asked = read_raw(spark, base, "recommendation_responses").select("response_id", "requested_at")
+    return outcomes.recommendation_outcomes(parse_recommendations(spark, base).join(asked, "response_id"),
+                                            typed_clicks(spark, base), typed_purchases(spark, base), days)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from cartwheel.operators.intent import SCORE_EVENTS_SQL
+from cartwheel.plans.joins import left_join_spread_nulls
+
 IMAGE_COLUMNS = ["name", "category", "subcategory", "price", "brand", "description", "tags", "created_at"]
 
 
@@ -28,6 +31,18 @@ def catalog_merge(products: DataFrame, changes: DataFrame) -> DataFrame:
             .select("product_id", *[F.col(f"r.{c}").alias(c) for c in IMAGE_COLUMNS]))
 
 
+def backfill_silver(silver: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Stored silver clicks with the names and categories of the present ``catalog``; scores stay frozen.
+
+    A product without a category leaves the stored one. Clicks on unknown or deleted products stay as they are.
+    """
+    current = catalog.select(F.col("product_id").alias("__pid"), F.col("name").alias("__name"), F.col("category").alias("__category"))
+    joined = left_join_spread_nulls(silver, current, "product_id", "__pid", spread_by="event_id")
+    return (joined.withColumn("product_name", F.when(F.col("__pid").isNotNull(), F.col("__name")).otherwise(F.col("product_name")))
+            .withColumn("category", F.coalesce("__category", "category"))
+            .select(*silver.columns))
+
+
 # Reference SQL (DuckDB dialect), used by the tests.
 CATALOG_MERGE_SQL = """
 WITH latest AS (
@@ -41,3 +56,10 @@ UNION ALL
 SELECT product_id, name, category, subcategory, price, brand, description, tags, created_at
 FROM latest WHERE op <> 'delete'
 """
+
+SILVER_BACKFILL_SQL = f"""
+SELECT s.event_id, s.session_id, s.customer_id, s.event_type, s.search_term, coalesce(c.category, s.category) AS category,
+       CASE WHEN c.product_id IS NOT NULL THEN c.name ELSE s.product_name END AS product_name, s.product_id, s."timestamp",
+       s.device_type, s.referrer, s.event_weight, s.intent_score
+FROM ({SCORE_EVENTS_SQL}) s LEFT JOIN ({CATALOG_MERGE_SQL}) c ON c.product_id = s.product_id
+"""

@@ -14,11 +14,14 @@ from cartwheel.functions.time import ts_lit
 from cartwheel.operators.marketing import money_sum
 
 
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def keys_frame(spark: SparkSession, keys, trim: bool = False) -> DataFrame:
     """Distinct requested customer IDs as a one-column DataFrame."""
     df = spark.createDataFrame([(k,) for k in keys], "customer_id string")
     if trim:
-        df = df.select(F.btrim(F.col("customer_id"), F.lit(" \t\n\x0b\x0c\r")).alias("customer_id"))
+        df = df.select(F.btrim(F.col("customer_id"), F.lit(WHITE_SPACE)).alias("customer_id"))
     return df.distinct()
 
 
@@ -27,6 +30,15 @@ def customer_lookup(customers: DataFrame, keys: DataFrame) -> DataFrame:
     return customers.join(keys, "customer_id", "left_semi")
 
 
+def without_customers(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """``table`` without the rows of the trimmed IDs in ``keys``, whatever white space surrounds a row's own ID.
+
+    Blank and NULL IDs name nobody, so rows without a customer always stay.
+    """
+    named = keys.where("customer_id != ''").select(F.col("customer_id").alias("__erased"))
+    return table.join(named, F.btrim(table["customer_id"], F.lit(WHITE_SPACE)) == named["__erased"], "left_anti")
+
+
 def purchase_totals(purchases: DataFrame) -> DataFrame:
     return (purchases.groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("total_orders"), money_sum("total_amount").alias("total_spend")))

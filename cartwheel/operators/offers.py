@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cartwheel.functions.ids import uuid_from
 from cartwheel.functions.time import ts_lit
+from cartwheel.schemas import CART_ITEMS
 
 OFFER_COLUMNS = ["offer_id", "customer_id", "offer_code", "product_id", "relevance_score",
                  "offer_type", "discount_pct", "expires_at", "created_at", "session_id"]
@@ -37,6 +38,27 @@ def offer_summary(active: DataFrame) -> DataFrame:
                  F.max("discount_pct").alias("max_discount")))
 
 
+BASKET_FIELDS = ["offer_code", "product_id", "relevance_score", "offer_type", "discount_pct", "expires_at", "created_at"]
+
+
+def offer_baskets(offers: DataFrame, sessions: DataFrame, as_of: datetime) -> DataFrame:
+    """Each customer's stored offers still open at ``as_of``, most relevant first, beside their latest session and cart.
+
+    Equal relevance is ordered by the other fields. Customers without a session have NULLs and an empty cart.
+    """
+    score = F.col("relevance_score")
+    order = [F.when(F.isnan(score), 0).otherwise(1).alias("not_nan"), (-score).alias("negated")]
+    ranked = (offers.where(F.col("expires_at") > ts_lit(as_of)).groupBy("customer_id")
+              .agg(F.sort_array(F.collect_list(F.struct(*order, *BASKET_FIELDS, "offer_id"))).alias("o"))
+              .select("customer_id", F.transform("o", lambda x: F.struct(*[x[f].alias(f) for f in BASKET_FIELDS])).alias("offers"),
+                      F.col("o.offer_id").alias("offer_ids")))
+    latest = (sessions.groupBy("customer_id")
+              .agg(F.max(F.struct("last_seen", "session_id", "current_category", "cart_items")).alias("s")))
+    return ranked.join(latest, "customer_id", "left").select(
+        "customer_id", "offers", "offer_ids", "s.session_id", "s.last_seen", "s.current_category",
+        F.coalesce("s.cart_items", F.array().cast(CART_ITEMS)).alias("cart_items"))
+
+
 def _reasons(*checks: tuple[Column, str]) -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for cond, name in checks]))
 

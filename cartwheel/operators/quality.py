@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from cartwheel.functions.masking import PII_TAG, tagged_columns
+from cartwheel.functions.masking import MASK, PII_TAG, tagged_columns
 
 
 def row_count_check(tables: dict[str, DataFrame], expected: dict[str, int]) -> DataFrame:
@@ -41,3 +41,17 @@ def governance_audit(spark: SparkSession, table: DataFrame, expected: list[str],
     rows.append(("mask_function", mask_function,
                  "ok" if spark.catalog.functionExists(mask_function) else "fail"))
     return spark.createDataFrame(rows, "check string, subject string, status string")
+
+
+def column_report(table: DataFrame, name: str) -> DataFrame:
+    """One row per column of ``table``: position, type, rows, filled rows, and whether all its values are masked."""
+    fields = table.schema.fields
+    counts = table.agg(F.count(F.lit(1)).alias("rows"), *[
+        F.struct(F.count(F.col(f.name)).alias("filled"),
+                 (F.count_if(F.col(f.name) == MASK) if f.dataType == T.StringType() else F.lit(0)).alias("masked")).alias(f"c{i}")
+        for i, f in enumerate(fields)])
+    report = F.inline(F.array(*[F.struct(
+        F.lit(name).alias("table_name"), F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
+        F.lit(f.dataType.simpleString()).alias("data_type"), F.col("rows").alias("row_count"), F.col(f"c{i}.filled").alias("filled"),
+        ((F.col("rows") > 0) & (F.col(f"c{i}.masked") == F.col("rows"))).alias("masked")) for i, f in enumerate(fields)]))
+    return counts.select(report)

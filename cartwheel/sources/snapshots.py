@@ -63,8 +63,8 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
 FILE_ROWS = 4_000_000
 
 
-def clustered_write(df: DataFrame, keys: list[str], path: str, partitions: int | None = None) -> None:
-    """Lay ``df`` out by ``keys``: range-partitioned and sorted, replacing ``path``.
+def clustered(df: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
+    """``df`` laid out by ``keys`` for writing: range-partitioned and sorted.
 
     Each file covers a narrow key range, so Parquet min/max statistics let
     filters on the keys skip files and row groups. ``__row_hash`` is a final
@@ -74,6 +74,9 @@ def clustered_write(df: DataFrame, keys: list[str], path: str, partitions: int |
     """
     n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / FILE_ROWS))
     spread = F.xxhash64(*[F.col(c) for c in df.columns])
-    (df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], spread)
-     .sortWithinPartitions(*keys)
-     .write.mode("overwrite").parquet(path))
+    return df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], spread).sortWithinPartitions(*keys)
+
+
+def clustered_write(df: DataFrame, keys: list[str], path: str, partitions: int | None = None) -> None:
+    """Write ``df`` to ``path`` as :func:`clustered` lays it out, replacing what is there."""
+    clustered(df, keys, partitions).write.mode("overwrite").parquet(path)

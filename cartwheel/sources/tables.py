@@ -31,16 +31,18 @@ def state_table_scan(spark: SparkSession, location: str, table: str,
 
 
 def replace_table(df: DataFrame, name: str, database: str | None = None,
-                  location: str | None = None) -> DataFrame:
+                  location: str | None = None, path: str | None = None) -> DataFrame:
     """Create or replace the catalog table ``[database.]name`` from ``df``; later steps scan it by name.
 
     The database is created on demand, at ``location`` when given (shared
-    storage on a cluster). Later steps read the table by name.
+    storage on a cluster). Later steps read the table by name. With ``path``, a
+    new folder, the data goes there and the files of the earlier version stay.
     """
     spark = df.sparkSession
     if database:
         where = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
         name = f"`{database}`.`{name}`"
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    writer = df.write.mode("overwrite").format("parquet")
+    (writer.option("path", path) if path else writer).saveAsTable(name)
     return spark.table(name)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cartwheel import jobs
-from cartwheel.operators import catalog, customers, governance, intent, loads, marketing, offers
+from cartwheel.operators import catalog, customers, governance, intent, loads, marketing, offers, outcomes
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = {
@@ -34,6 +34,8 @@ CASES = {
     "active_offers": offers.ACTIVE_OFFERS_SQL,
     "offer_summary": offers.OFFER_SUMMARY_SQL,
     "catalog_merge": catalog.CATALOG_MERGE_SQL,
+    "silver_catalog_backfill": catalog.SILVER_BACKFILL_SQL,
+    "interest_backtest": outcomes.INTEREST_BACKTEST_SQL,
 }
 
 
