@@ -11,7 +11,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from cartwheel.functions.time import ts_lit
-from cartwheel.operators.marketing import money_sum
+from cartwheel.operators.intent import CURRENT_INTERESTS_SQL
+from cartwheel.operators.marketing import LAPSED_TOP_BROWSERS_SQL, money_sum
 
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -162,3 +163,27 @@ SELECT customer_id, CAST(pos AS INTEGER) AS pos, transaction_id, product_id, nam
        purchase_date
 FROM k WHERE pos <= 5
 """
+
+LIVE_OFFERS_SQL = """
+SELECT customer_id, count(*) AS n FROM personalized_offers
+WHERE expires_at > TIMESTAMPTZ '2026-12-01 00:00:00+00' GROUP BY customer_id
+"""
+
+PORTAL_CUSTOMER_TABLE_SQL = f"""
+SELECT c.customer_id, '****' AS first_name, '****' AS last_name, '****' AS email, '****' AS credit_card_last4, loyalty_tier,
+       loyalty_points, ltv_score, coalesce(b.orders, 0) AS total_orders, coalesce(b.spend, 0.0) AS total_spend,
+       coalesce(o.n, 0) AS active_offers, coalesce(i.categories, []) AS top_categories
+FROM customer_profiles c
+LEFT JOIN (SELECT customer_id, count(*) AS orders, CAST(sum(CAST(total_amount AS DECIMAL(38, 10))) AS DOUBLE) AS spend
+           FROM purchase_history GROUP BY customer_id) b USING (customer_id)
+LEFT JOIN ({LIVE_OFFERS_SQL}) o USING (customer_id)
+LEFT JOIN (SELECT customer_id, list(category ORDER BY rank) AS categories FROM ({CURRENT_INTERESTS_SQL}) GROUP BY customer_id) i
+  USING (customer_id)
+"""
+
+REENGAGEMENT_AUDIENCE_SQL = f"""
+SELECT l.customer_id, '****' AS first_name, '****' AS last_name, l.loyalty_tier, l.ltv_score, l.last_purchase_date,
+       i.category AS top_category, coalesce(o.n, 0) AS active_offers
+FROM ({LAPSED_TOP_BROWSERS_SQL}) l LEFT JOIN ({LIVE_OFFERS_SQL}) o USING (customer_id)
+LEFT JOIN (SELECT * FROM ({CURRENT_INTERESTS_SQL}) WHERE rank = 1) i USING (customer_id)
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from cartwheel.functions.scoring import absolute_tie_key
 from cartwheel.functions.text import hashed_vector, norm, unit_vector
-from cartwheel.plans.topk import blocked_top_k
+from cartwheel.plans.topk import ITEM_BLOCK_ROWS, QUERY_BLOCK_ROWS, blocked_top_k, top_k_block
 
 INDEX_COLUMNS = ["product_id", "name", "category", "price", "embedding"]
 
@@ -102,15 +102,20 @@ def similar_products(products: DataFrame, embeddings: DataFrame, model_version:
                        "score")
 
 
+#: Products whose exact neighbours show how many cells must be searched, and the share of those neighbours to reach.
+RECALL_QUERIES, RECALL_TARGET = 500, 0.96
+
+
 def similar_products_approx(products: DataFrame, embeddings: DataFrame, model_version: str = "emb-v1",
-                            k: int = 10, clusters: int | None = None, probes: int = 4,
+                            k: int = 10, clusters: int | None = None, probes: int | None = None,
                             seed: int = 7) -> DataFrame:
     """Approximate ``k`` nearest neighbours through an inverted-file index.
 
     MLlib k-means partitions the unit vectors into cells; each product is
     compared only with the products of its ``probes`` nearest cells, block by
-    block, and scores are exact cosines. Cost falls from n^2 to about
-    n^2 * probes / cells.
+    block, and scores are exact cosines. Without ``probes``, the exact
+    neighbours of RECALL_QUERIES products tell how many cells reach
+    RECALL_TARGET, so recall holds as the catalog grows.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -121,32 +126,55 @@ def similar_products_approx(products: DataFrame, embeddings: DataFrame, model_ve
         return unit.select(F.col("product_id"), F.lit(1).alias("rank"),
                            F.col("product_id").alias("neighbor_id"), F.lit(0.0).alias("score")).limit(0)
     cells = clusters or max(1, int(round(np.sqrt(n) / 2)))
-    features = unit.withColumn("features", array_to_vector("unit")).checkpoint()
-    model = KMeans(k=cells, seed=seed, maxIter=20, featuresCol="features", predictionCol="cell").fit(features)
-    centers = [list(map(float, c)) for c in model.clusterCenters()]
-    centre_col = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centers])
-    members = model.transform(features).select("product_id", "unit", "cell")
-    dots = F.transform(F.col("__centres"), lambda c, i: F.struct(
-        F.aggregate(F.zip_with(c, F.col("unit"), lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
-        .alias("sim"), i.alias("cell")))
-    probes_col = F.slice(F.sort_array(dots, asc=False), 1, min(probes, len(centers)))
-    queries = (members.withColumn("__centres", centre_col)
-               .select("product_id", "unit", F.explode(probes_col).alias("p"))
-               .select("product_id", "unit", F.col("p.cell").alias("cell")))
-    hits = _cell_top_k(queries, members, k)
+    features = unit.select(array_to_vector("unit").alias("features")).checkpoint()
+    centers = np.array(KMeans(k=cells, seed=seed, maxIter=20).fit(features).clusterCenters())
+    probes = probes or _probes_for_recall(unit, centers, k)
+    hits = _cell_top_k(unit.withColumn("cells", _nearest_cells(centers, probes)("unit")).checkpoint(), k)
     w = Window.partitionBy("qkey").orderBy(absolute_tie_key(F.col("score")).desc(), F.col("ikey").asc())
-    best = (hits.dropDuplicates(["qkey", "ikey"])
-            .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
+    best = hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return best.select(F.col("qkey").alias("product_id"), F.col("rank").cast("int").alias("rank"),
                        F.col("ikey").alias("neighbor_id"), "score")
 
 
-def _cell_top_k(queries: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    from cartwheel.plans.topk import _top_k_block
-    q = queries.select(F.col("product_id").alias("qkey"), F.col("unit").alias("qvec"), "cell")
-    i = members.select(F.col("product_id").alias("ikey"), F.col("unit").alias("ivec"), "cell")
-    return (q.groupBy("cell").cogroup(i.groupBy("cell"))
-            .applyInPandas(_top_k_block(k, True), "qkey string, ikey string, score double"))
+def _nearest_cells(centers: np.ndarray, count: int):
+    """The ``count`` cells whose centres are nearest to a vector, nearest first; the first is the vector's own."""
+    @F.pandas_udf("array<int>")
+    def cells(vectors: pd.Series) -> pd.Series:
+        if vectors.empty:
+            return vectors
+        nearness = np.vstack(vectors.to_numpy()) @ centers.T - (centers ** 2).sum(axis=1) / 2
+        return pd.Series(list(np.argsort(-nearness, axis=1, kind="stable")[:, :count].astype(np.int32)))
+    return cells
+
+
+def _probes_for_recall(unit: DataFrame, centers: np.ndarray, k: int) -> int:
+    queries = (unit.orderBy(F.xxhash64("product_id"), "product_id").limit(RECALL_QUERIES)
+               .select(F.col("product_id").alias("qkey"), F.col("unit").alias("qvec")).checkpoint())
+    exact = blocked_top_k(queries, unit.select(F.col("product_id").alias("ikey"), F.col("unit").alias("ivec")), k, exclude_self=True)
+    order = queries.select("qkey", _nearest_cells(centers, len(centers))("qvec").alias("order"))
+    own = unit.select(F.col("product_id").alias("ikey"), _nearest_cells(centers, 1)("unit")[0].alias("cell"))
+    place = F.array_position("order", F.col("cell"))
+    reached = exact.join(order, "qkey").join(own, "ikey").agg(F.percentile(place, RECALL_TARGET)).first()[0]
+    return int(np.ceil(reached or 1))
+
+
+def _cell_top_k(members: DataFrame, k: int) -> DataFrame:
+    """Best items of each probed cell; a large cell is cut into blocks, and each pair of blocks is one task's group."""
+    queries = members.select(F.col("product_id").alias("qkey"), F.col("unit").alias("qvec"), F.explode("cells").alias("cell"))
+    items = members.select(F.col("product_id").alias("ikey"), F.col("unit").alias("ivec"), F.col("cells")[0].alias("cell"))
+
+    def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / size).alias(name))
+
+    def every(count: str):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    # One row for each cell, about half the square root of the catalog's size.
+    sizes = F.broadcast(blocks(queries, QUERY_BLOCK_ROWS, "q_blocks").join(blocks(items, ITEM_BLOCK_ROWS, "i_blocks"), "cell"))
+    q = queries.join(sizes, "cell").select("qkey", "qvec", "cell", F.pmod(F.xxhash64("qkey"), "q_blocks").alias("qb"), every("i_blocks").alias("ib"))
+    i = items.join(sizes, "cell").select("ikey", "ivec", "cell", F.pmod(F.xxhash64("ikey"), "i_blocks").alias("ib"), every("q_blocks").alias("qb"))
+    return (q.groupBy("cell", "qb", "ib").cogroup(i.groupBy("cell", "qb", "ib"))
+            .applyInPandas(top_k_block(k, True), "qkey string, ikey string, score double"))
 
 
 def embed_with_model(products: DataFrame, embedder: Callable[[list], np.ndarray] | Transformer,

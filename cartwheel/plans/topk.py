@@ -24,7 +24,8 @@ QUERY_BLOCK_ROWS = ITEM_BLOCK_ROWS = 16384
 TIE_DECIMALS = 9
 
 
-def _top_k_block(k: int, exclude_self: bool):
+def top_k_block(k: int, exclude_self: bool):
+    """The cogroup function that keeps each query's ``k`` best items of one block pair."""
     def run(key, queries: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"qkey": pd.Series(dtype=object), "ikey": pd.Series(dtype=object),
                               "score": pd.Series(dtype="float64")})
@@ -79,7 +80,7 @@ def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, exclude_self: bo
     q = queries.select("qkey", "qvec", own("qkey", q_blocks).alias("qb"), every(i_blocks).alias("ib"))
     i = items.select("ikey", "ivec", own("ikey", i_blocks).alias("ib"), every(q_blocks).alias("qb"))
     partial = (q.groupBy("qb", "ib").cogroup(i.groupBy("qb", "ib"))
-               .applyInPandas(_top_k_block(k, exclude_self), "qkey string, ikey string, score double"))
+               .applyInPandas(top_k_block(k, exclude_self), "qkey string, ikey string, score double"))
     w = Window.partitionBy("qkey").orderBy(absolute_tie_key(F.col("score")).desc(), F.col("ikey").asc())
     return (partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("qkey", F.col("rank").cast("int").alias("rank"), "ikey", "score"))

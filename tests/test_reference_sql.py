@@ -34,6 +34,8 @@ CASES = {
     "active_offers": offers.ACTIVE_OFFERS_SQL,
     "offer_summary": offers.OFFER_SUMMARY_SQL,
     "catalog_merge": catalog.CATALOG_MERGE_SQL,
+    "portal_customer_table": customers.PORTAL_CUSTOMER_TABLE_SQL,
+    "reengagement_audience": customers.REENGAGEMENT_AUDIENCE_SQL,
     "silver_catalog_backfill": catalog.SILVER_BACKFILL_SQL,
     "interest_backtest": outcomes.INTEREST_BACKTEST_SQL,
 }
