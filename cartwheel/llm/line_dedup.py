@@ -13,9 +13,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from cartwheel.llm.storage import BROADCAST_ROWS, saved
+from cartwheel.llm.storage import BROADCAST_ROWS, broadcast_if_small, saved
 
 SPACE = b" \t\n\x0b\x0c\r"
 
@@ -35,7 +35,8 @@ def _hashes(min_chars: int):
                 lines, keys = line_keys(text)
                 found.append(list({k for line, k in zip(lines, keys) if k is not None
                                    and (min_chars <= 1 or len(line.strip(SPACE).decode()) >= min_chars)}))
-            yield pa.RecordBatch.from_arrays([batch.column("__doc"), pa.array(found, pa.list_(pa.int64()))], ["__doc", "keys"])
+            yield pa.RecordBatch.from_arrays([batch.column("__doc"), batch.column("__group"), pa.array(found, pa.list_(pa.int64()))],
+                                             ["__doc", "__group", "keys"])
     return run
 
 
@@ -59,21 +60,32 @@ def _without(shared: np.ndarray | None):
     return run
 
 
+def document_key() -> Column:
+    """The id of a document; one without an id goes by its text."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+
+
 def drop_common_lines(documents: DataFrame, min_documents: int = 10, min_chars: int = 1,
-                      count_texts: bool = False, most_broadcast: int = BROADCAST_ROWS) -> DataFrame:
+                      groups: DataFrame | None = None, most_broadcast: int = BROADCAST_ROWS) -> DataFrame:
     """``documents`` without the lines found in ``min_documents`` or more of them: all columns, ``n_lines``, ``n_dropped``.
 
-    ``text`` holds the lines that stay. With ``count_texts``, documents with the same text count once, so that lines of
-    a much copied document are not taken for boilerplate. Lines shorter than ``min_chars`` characters always stay. A null or empty text is one
+    ``text`` holds the lines that stay. ``groups`` has a row ``doc_id, component_id`` for each document that counts as
+    another one: all documents of a group count once, so that lines of a much copied document are not taken for boilerplate. Lines shorter than ``min_chars`` characters always stay. A null or empty text is one
     empty line. Rows that repeat a ``doc_id`` count as one document; a row without an id counts by its
     text. Columns named ``n_lines`` or ``n_dropped`` are replaced.
     """
     columns = [c for c in documents.columns if c not in ("n_lines", "n_dropped")]
-    doc = (F.xxhash64("text") if count_texts else F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))).alias("__doc")
+    doc = document_key().alias("__doc")
     text = F.col("text").cast("binary").alias("__text")
-    keys = (documents.select(doc, text).mapInArrow(_hashes(min_chars), "__doc long, keys array<long>")
-            .select("__doc", F.explode("keys").alias("key")))
-    common = saved(keys.groupBy("key").agg(F.count_distinct("__doc").alias("n")).where(F.col("n") >= min_documents).select("key"), "line_dedup")
+    counted = documents.select(doc, text)
+    if groups is None:
+        counted = counted.withColumn("__group", F.col("__doc"))
+    else:
+        own = groups.select(F.col("doc_id").alias("__doc"), F.col("component_id").alias("__group"))
+        counted = counted.join(broadcast_if_small(own), "__doc", "left").withColumn("__group", F.coalesce("__group", "__doc"))
+    keys = (counted.mapInArrow(_hashes(min_chars), "__doc long, __group long, keys array<long>")
+            .select("__doc", "__group", F.explode("keys").alias("key")))
+    common = saved(keys.groupBy("key").agg(F.count_distinct("__group").alias("n")).where(F.col("n") >= min_documents).select("key"), "line_dedup")
     others = [c for c in columns if c != "text"]
     rows = documents.select(*others, doc, text)
     if common.count() <= most_broadcast:

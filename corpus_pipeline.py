@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cartwheel.llm.decontamination import contamination
-from cartwheel.llm.line_dedup import drop_common_lines
+from cartwheel.llm.line_dedup import document_key, drop_common_lines
 from cartwheel.llm.mixing import mix_sources
 from cartwheel.llm.near_dedup import near_duplicates
 from cartwheel.llm.quality import keep_good
@@ -24,9 +24,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that ten different texts share. Word-for-word copies count once here; the next stage removes them."""
+    """Documents without the lines that ten documents share. A group of near copies counts once here, so its text stays whole for the next stage."""
     configure(spark)
-    cleaned = drop_common_lines(docs, count_texts=True)
+    groups = near_duplicates(docs.select(document_key().alias("doc_id"), "text")).where(~F.col("kept"))
+    cleaned = drop_common_lines(docs, groups=saved(groups.select("doc_id", "component_id").distinct(), "near_copies"))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(*docs.columns)
