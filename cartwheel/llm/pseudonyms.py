@@ -81,6 +81,8 @@ def _card(text: str, key: bytes, back: bool) -> str | None:
 
 
 def _date(text: str, key: bytes, back: bool) -> str | None:
+    if not re.match(r"\d{4}", text):
+        return _year_last(text, key, back)
     year, sep, month, day = re.fullmatch(r"(\d{4})([-/.])(\d\d)\2(\d\d)", text).groups()
     try:
         number = dt.date(int(year), int(month), int(day)).toordinal() - FIRST_DAY
@@ -92,6 +94,50 @@ def _date(text: str, key: bytes, back: bool) -> str | None:
     return f"{new.year:04}{sep}{new.month:02}{sep}{new.day:02}"
 
 
+def _year_last(text: str, key: bytes, back: bool) -> str | None:
+    """A date with the day or the month first. One that can be read both ways stays so; the others keep their order."""
+    first, sep, second, year = re.fullmatch(r"(\d\d?)([-/.])(\d\d?)\2(\d{4})", text).groups()
+    month_first = int(second) > 12
+    day, month = (second, first) if month_first else (first, second)
+    try:
+        old = dt.date(int(year), int(month), int(day))
+    except ValueError:
+        return None
+    if not FIRST_DAY <= old.toordinal() <= LAST_DAY:
+        return None
+
+    def shape(date: dt.date) -> tuple[bool, ...]:
+        """What a new date must share: whether its day can be a month, and the digits of numbers written without zeros."""
+        return date.day > 12, *((date.day > 9, date.month > 9) if len(first + second) < 4 else ())
+
+    new = old
+    while new is old or shape(new) != shape(old):
+        new = dt.date.fromordinal(FIRST_DAY + permute(new.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date", back))
+    day, month = f"{new.day:0{len(day)}}", f"{new.month:0{len(month)}}"
+    return sep.join([month, day] if month_first else [day, month]) + f"{sep}{new.year:04}"
+
+
+def _iban_check(country: str, account: str) -> str:
+    """The two check digits between ``country`` and ``account``."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in f'{account}{country}00')) % 97:02}"
+
+
+def _iban(text: str, key: bytes, back: bool) -> str | None:
+    def valid(iban: str) -> bool:
+        plain = re.sub("[ -]", "", iban)
+        return _iban_check(plain[:2], plain[4:]) == plain[2:4]
+
+    if valid(text):
+        plain = re.sub("[ -]", "", text)
+        account = _characters(plain[4:], key, "iban", back)
+        places = iter(plain[:2] + _iban_check(plain[:2], account) + account)
+        return re.sub("[0-9A-Z]", lambda _: next(places), text)
+    new, found = pseudonymise(text[4:], key, back)  # a wrong check digit: what follows may be an account number
+    while valid(text[:4] + new):
+        new, found = pseudonymise(new, key, back)
+    return text[:4] + new if found else None
+
+
 def _address(text: str, key: bytes, back: bool) -> str | None:
     parts = [int(x) for x in text.split(".")]
     if max(parts) > 255 or any(str(n) != x for n, x in zip(parts, text.split("."))):
@@ -125,12 +171,27 @@ def _secret(text: str, key: bytes, back: bool) -> str:
     return head + new
 
 
+#: Characters of an IBAN in each country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN = (r"(?<!\w)(?=[A-Z]{2}\d\d)(?:" + "|".join(rf"(?:{'|'.join(c.split())})\d\d(?:[ -]?[0-9A-Z]){{{n - 4}}}" for n, c in IBAN_LENGTHS.items()) + r")(?!\w)")
+DATE = (r"(?<![\d.-])\d{4}(?P<sep>[-/.])\d\d(?P=sep)\d\d(?![\d-]|\.\d)"
+        r"|(?<!\d)(?<!\d[-/.])\d\d?(?P<mark>[-/.])\d\d?(?P=mark)\d{4}(?!\d|[-/.]\d)")
+#: With an area code in brackets, with a country code, North American without either, and with a leading zero as in Europe.
+PHONE = (r"(?<![\w+])\+?\d{0,3}[ .-]?\(\d{3}\) ?\d{3}[ -]\d{4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
+         r"|(?<![\w+])(?<!\d[.-])(?:(?:1[ .-])?[2-9]\d\d(?P<gap>[ .-])[2-9]\d\d(?P=gap)\d{4}"
+         r"|0[1-9](?P<pause>[ .-])\d\d(?:(?P=pause)\d\d){3}|0\d\d[ -]\d{4}[ -]\d{4}|0\d{3}[ -]\d{3}[ -]\d{4}|0\d{2,4}[ /-]\d{6,8})(?!\w|[.-]\d)")
+
 #: Kinds of personal data, the form of each, and how it is validated and replaced. The first that fits wins.
 KINDS: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
     "secret": (r"\bAKIA[0-9A-Z]{16}\b|\bpassword=[^\s.,;]{6,}|\b[0-9a-f]{40}\b", _secret),
-    "date": (r"(?<![\d.-])\d{4}(?P<sep>[-/.])\d\d(?P=sep)\d\d(?![\d-]|\.\d)", _date),
-    "phone": (r"(?<![\w+])\+?\d{0,3}[ .-]?\(\d{3}\) ?\d{3}[ -]\d{4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)", _plain("phone")),
+    "iban": (IBAN, _iban),
+    "date": (DATE, _date),
+    "phone": (PHONE, _plain("phone")),
     "national_id": (r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])", _plain("national_id")),
     "ip": (r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)", _address),
     "card": (r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])", _card),

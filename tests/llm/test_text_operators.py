@@ -176,6 +176,34 @@ def test_pseudonyms_are_reversible_and_linked(spark):
     assert got[1].text == f"again {got[0].text}" and got[0].n_replaced == 6 and got[2].text is None
 
 
+# Made-up personal data, each in another common form.
+@pytest.mark.parametrize("kind, text", [
+    *(("date", x) for x in ("31.12.1999", "12/31/1999", "03/04/2000", "1/15/2020", "5.4.2020", "10-11-2012")),
+    *(("phone", x) for x in ("212-555-0147", "212.555.0147", "212 555 0147", "1-212-555-0147", "020 7946 0958", "06 12 34 56 78", "030/1234567")),
+    *(("iban", x) for x in ("DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19", "AT611904300234573201", "DE88370400440532013000")),
+])
+def test_other_forms_of_personal_data(kind, text):
+    for key in (b"a", b"b", b"c", b"d", b"e"):
+        for around in ("{}", "On {}, or so.", "({}) AND MORE 5"):
+            new, kinds = pseudonyms.pseudonymise(around.format(text), key)
+            assert kinds == [kind] and text not in new and re.sub(r"\d", "0", new)[:1] == re.sub(r"\d", "0", around.format(text))[:1]
+            assert pseudonyms.pseudonymise(new, key, back=True)[0] == around.format(text)
+        new = pseudonyms.pseudonymise(text, key)[0]
+        assert re.sub(r"[A-Z]", "A", re.sub(r"\d", "0", new)) == re.sub(r"[A-Z]", "A", re.sub(r"\d", "0", text))
+        if kind == "iban":
+            plain = new.replace(" ", "")
+            assert (int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1) == (text[:4] != "DE88")
+
+
+def test_dates_with_the_year_last_are_permuted():
+    # Made-up dates: all of one month, the day first, the month first, and without zeros.
+    for form in ("{d:02}.{m:02}.{y}", "{m:02}/{d:02}/{y}", "{m}/{d}/{y}"):
+        dates = {form.format(d=d, m=m, y=y) for y in (1999, 2000) for m in range(1, 13) for d in range(1, 29)}
+        assert len({pseudonyms.pseudonymise(x, b"k")[0] for x in dates}) == len(dates)
+        assert all(pseudonyms.pseudonymise(pseudonyms.pseudonymise(x, b"k")[0], b"k", back=True)[0] == x for x in dates)
+    assert pseudonyms.pseudonymise("31.13.1999 30/02/2000 1.2.2000.4", b"k") == ("31.13.1999 30/02/2000 1.2.2000.4", [])
+
+
 def test_quality_on_held_out_labels(spark):
     base = data_dir("sf0.01")
     labels = spark.read.parquet(f"{base}/labels.parquet").withColumnRenamed("quality", "good")
