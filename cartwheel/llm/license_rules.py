@@ -60,6 +60,28 @@ NOTICES = (
     (0.9, "license (?:is )?(?:the )?{name}"),
     (0.6, "{name}"),
 )
+#: Short names and identifiers, most specific first: the word that each match holds, and the expression.
+_V2, _V3 = r" ?(?:v(?:ersion)? ?)?2(?: 0)?", r" ?(?:v(?:ersion)? ?)?3(?: 0)?"
+SHORT_NAMES = {
+    "agpl-3.0": ("agpl", "agpl" + _V3), "agpl": ("agpl", "agpl"),
+    "lgpl-2.1": ("lgpl", r"lgpl ?(?:v(?:ersion)? ?)?2(?: [01])?"), "lgpl-3.0": ("lgpl", "lgpl" + _V3), "lgpl": ("lgpl", "lgpl"),
+    "gpl-2.0": ("gpl", "gpl" + _V2), "gpl-3.0": ("gpl", "gpl" + _V3), "gpl": ("gpl", "gpl"),
+    "apache-2.0": ("apache", "apache" + _V2), "apache-1.1": ("apache", r"apache ?(?:v(?:ersion)? ?)?1 1"), "apache": ("apache", "apache"),
+    "mpl-2.0": ("mpl", "mpl" + _V2), "mpl-1.1": ("mpl", r"mpl ?(?:v(?:ersion)? ?)?1 1"), "mpl": ("mpl", "mpl"),
+    "epl-2.0": ("epl", "epl" + _V2), "epl-1.0": ("epl", r"epl ?(?:v(?:ersion)? ?)?1(?: 0)?"), "eupl-1.2": ("eupl", r"eupl(?: ?(?:v(?:ersion)? ?)?1 2)?"),
+    "cddl-1.0": ("cddl", r"cddl(?: 1 0)?"), "bsl-1.0": ("bsl", "bsl 1 0"), "ofl-1.1": ("ofl", r"ofl(?: 1 1)?"),
+    "mit-0": ("mit 0", "mit 0"), "mit": ("mit", "mit"), "bsd": ("bsd", "bsd"), "isc": ("isc", "isc"), "zlib": ("zlib", "zlib"),
+    "unlicense": ("unlicense", "unlicense"), "wtfpl": ("wtfpl", "wtfpl"),
+}
+#: Words around a short name that make it a notice, with the keyword to look for; ``{word}`` is the word of the name.
+SHORT_NOTICES = (
+    (0.95, "(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?(?:gnu )?{name}", " {word}"),
+    (0.95, "(?:subject to|governed by|covered by) (?:the )?(?:terms (?:and conditions )?of )?(?:the )?(?:gnu )?{name}", " {word}"),
+    (0.9, "licen[sc]e[sd]? (?:(?:is|type|name|id|as) )?(?:the )?(?:gnu )?{name}", " {word}"),
+    (0.9, "{name} licen[sc]ed?", "{word}"),
+)
+#: The same for names that mean nothing but a licence.
+CLEAR_NOTICES = ((0.8, "under (?:the )?(?:terms of )?(?:the )?(?:gnu )?{name}", " {word}"), (0.6, "(?:gnu )?{name}", "{word}"))
 #: Sentences of licence texts that come without a name.
 SENTENCES = (
     ("mit", 0.9, "permission is hereby granted free of charge to any person obtaining a copy"),
@@ -93,8 +115,20 @@ def _literal(pattern: str) -> str:
 STEMS = {"bsd": ("bsd",), "cc": ("cc by", "commons"), "cc0": ("cc0", "commons"), "artistic": ("artistic",)}
 
 
+def _short_rules() -> list[Rule]:
+    """Rules for short names; only those of the GPL family count under any words."""
+    out = []
+    for confidence, notice, keyword in SHORT_NOTICES + CLEAR_NOTICES:
+        for label, (word, name) in SHORT_NAMES.items():
+            if (confidence, notice, keyword) in SHORT_NOTICES or "gpl" in word:
+                # "mit" alone stands in many words, such as "limit".
+                held = "mit licen" if word == keyword.format(word=word) == "mit" else keyword.format(word=word)
+                out.append(Rule(label, confidence, re.compile(rf"(?<![^ ]){notice.format(name=name)}(?![^ ])"), (held,)))
+    return out
+
+
 def rules() -> list[Rule]:
-    """All rules, highest priority first: by the way of naming, then by the order of the licences."""
+    """All rules, highest priority first: full names before short ones, then by the way of naming and the order of the licences."""
     out = []
     for confidence, notice in NOTICES:
         for label, name in NAMES.items():
@@ -102,4 +136,4 @@ def rules() -> list[Rule]:
             out.append((label, confidence, notice.format(name=name, id=identifier)))
     out[len(NAMES):len(NAMES)] = SENTENCES
     return [Rule(label, confidence, re.compile(rf"(?<![^ ]){pattern}(?![^ ])"),
-                 (_literal(pattern),) if _literal(pattern) else STEMS[label.split("-")[0]]) for label, confidence, pattern in out]
+                 (_literal(pattern),) if _literal(pattern) else STEMS[label.split("-")[0]]) for label, confidence, pattern in out] + _short_rules()

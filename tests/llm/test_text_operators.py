@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm import chat_format, pseudonyms
 from cartwheel.llm.decontamination import contamination
-from cartwheel.llm.license_scan import scan_licenses
+from cartwheel.llm.license_rules import rules
+from cartwheel.llm.license_scan import Scanner, scan_licenses
 from cartwheel.llm.line_dedup import drop_common_lines
 from cartwheel.llm.lm_scoring import lm_scores
 from cartwheel.llm.mixing import mix_sources
@@ -164,6 +165,16 @@ def test_license_notices(spark):
     assert got[5].n_words == 0
 
 
+@pytest.mark.parametrize("text, label", [
+    ("License: MIT", "mit"), ('"license": "Apache-2.0"', "apache-2.0"), ("licensed under Apache 2.0", "apache-2.0"), ("GPLv3", "gpl-3.0"),
+    ("It is under the GPL.", "gpl"), ("GPLv2 or later", "gpl-2.0"), ("LGPL-2.1-only", "lgpl-2.1"), ("under the GNU AGPL", "agpl"), ("License: MPL 2.0", "mpl-2.0"),
+    ("MIT licensed", "mit"), ("Apache 2.0 License", "apache-2.0"), ('"license": {"type": "BSD"}', "bsd"), ("Licensed under the MIT License", "mit"),
+    ("She studied at MIT near an Apache museum; submit licensed work", ""),
+])
+def test_short_license_notices(text, label):
+    assert ",".join(sorted(Scanner(rules()).scan(text.encode())[2])) == label
+
+
 def test_pseudonyms_are_reversible_and_linked(spark):
     key = b"test"
     # Made-up personal data in the common formats.
