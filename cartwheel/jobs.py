@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel import AS_OF
 from cartwheel.operators import intent, loads
 from cartwheel.functions.time import utc_day
-from cartwheel.sources.tables import read_raw, replace_table, state_table_scan
+from cartwheel.sources.tables import move_table, read_raw, replace_table, state_table_scan, stored_tables
 
 
 def typed_products(spark: SparkSession, base: str) -> DataFrame:
@@ -540,14 +540,17 @@ CUSTOMER_TABLES = ["customer_profiles", "purchase_history", "clickstream_events"
                    "recommendation_responses"]
 
 
-def erase_customers(spark, base, customer_ids=("CUST-000000001", "CUST-000000002", "CUST-000000003"), derived=()):
+def erase_customers(spark, base, customer_ids=("CUST-000000001", "CUST-000000002", "CUST-000000003"), derived=(), database: str = "marketing"):
     """Write a version of every customer table without the given shoppers and report the rows removed.
 
-    ``derived`` names folders of published tables with a ``customer_id``; each gets a new current version without them.
+    All tables of ``database`` with a ``customer_id`` get a new version without them too, under the same name, and so do the published
+    tables in the folders that ``derived`` names.
     Files of earlier versions are never deleted here: expire them with the storage's own retention."""
     root, keys = run_folder(spark, "erase_customers"), customers.keys_frame(spark, customer_ids, trim=True)
     for table in derived:
         snapshots.publish(customers.without_customers(snapshots.read_current(spark, table), keys), table)
+    for name in stored_tables(spark, database, "customer_id"):
+        move_table(customers.without_customers(spark.table(name), keys), name, f"{root}/{name.replace('`', '')}")
     reports = []
     for name in CUSTOMER_TABLES:
         given = state_table_scan(spark, base, name)

@@ -46,3 +46,18 @@ def replace_table(df: DataFrame, name: str, database: str | None = None,
     writer = df.write.mode("overwrite").format("parquet")
     (writer.option("path", path) if path else writer).saveAsTable(name)
     return spark.table(name)
+
+
+def stored_tables(spark: SparkSession, database: str, column: str) -> list[str]:
+    """Quoted names of the tables in ``database`` that have ``column``; views hold no rows of their own and are left out."""
+    if not spark.catalog.databaseExists(database):
+        return []
+    names = [f"`{database}`.`{t.name}`" for t in spark.catalog.listTables(database) if t.tableType in ("MANAGED", "EXTERNAL")]
+    return [name for name in names if column in spark.table(name).columns]
+
+
+def move_table(df: DataFrame, name: str, path: str) -> None:
+    """Write ``df``, which may read the table ``name``, to the new folder ``path`` and let the table read from there."""
+    df.write.parquet(path)
+    df.sparkSession.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    df.sparkSession.catalog.refreshTable(name)

@@ -30,6 +30,17 @@ def test_erasure_reports_all_tables_and_cleans_derived_ones(spark, sf0001):
     assert snapshots.read_current(spark, derived).count() == before - 3
 
 
+def test_erasure_finds_the_published_tables(spark, sf0001):
+    jobs.publish_marketing_tables(spark, sf0001)
+    names = ["customer_profiles", "purchase_history", "clickstream_silver", "customer_current_interests"]
+    gone = "customer_id IN ('CUST-000000001', 'CUST-000000002', 'CUST-000000003')"
+    before = {n: (spark.table(f"marketing.{n}").count(), spark.table(f"marketing.{n}").where(gone).count()) for n in names}
+    assert before["customer_profiles"][1] == 3 and before["clickstream_silver"][1] > 0
+    jobs.erase_customers(spark, sf0001)
+    for n, (rows, erased) in before.items():
+        assert spark.table(f"marketing.{n}").where(gone).isEmpty() and spark.table(f"marketing.{n}").count() == rows - erased
+
+
 def test_recommendation_outcomes_count_each_action_once_within_the_week(spark):
     def at(hours):
         return NOON + timedelta(hours=hours)
