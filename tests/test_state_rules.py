@@ -105,6 +105,22 @@ def test_session_state_snapshot_matches_gold_at_session_start(spark, sf0001):
         assert all(abs(a[2] - b[2]) <= 1e-9 * max(1.0, abs(b[2])) for a, b in zip(got, want))
 
 
+def test_snapshots_of_sessions_ten_years_back(spark):
+    # Made-up clicks: most are recent, some are ten years old; one shopper has both.
+    old, now = datetime(2016, 11, 1, 12, tzinfo=UTC), datetime(2026, 11, 1, 12, tzinfo=UTC)
+    clicks = [("a1", "a", "Bags", 1, old), ("a1", "a", "Hats", 5, old), ("b1", "b", "Bags", 1, old), ("b1", "b", "Coats", 2, old), ("b2", "b", "Hats", 2, now)]
+    clicks += [(f"c{i}", "c", "Denim", 2, now) for i in range(50)]
+    silver = spark.createDataFrame([(f"e{i}", *c, "product_view", None) for i, c in enumerate(clicks)],
+                                   "event_id string, session_id string, customer_id string, category string, event_weight int, timestamp timestamp, "
+                                   "event_type string, product_id string")
+    products = spark.createDataFrame([], "product_id string, price double")
+    got = {r.session_id: [(s.category, s.intent_score) for s in r.intent_snapshot] for r in sessions.session_state(silver, products).collect()}
+    assert [c for c, _ in got["a1"]] == ["Hats", "Bags"] and all(abs(s - w) < 1e-9 for (_, s), w in zip(got["a1"], (5, 1)))
+    # Later clicks count at any clock, here beyond the range of a double.
+    assert got["b1"][0] == ("Hats", float("inf")) and [c for c, _ in got["b1"]] == ["Hats", "Coats", "Bags"]
+    assert [c for c, _ in got["b2"]] == ["Hats"] and abs(got["c0"][0][1] - 100) < 1e-6
+
+
 def test_session_items_keep_only_text_as_text(spark):
     # a made-up cart whose product ids have several JSON types
     cart = '[{"product_id": 5, "quantity": 1}, {"product_id": "5", "price": 2}, {"quantity": "x"}]'
