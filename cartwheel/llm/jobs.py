@@ -1,6 +1,6 @@
 """Ready-to-run jobs over a folder of Parquet tables: ``(spark, base)`` in, a DataFrame out.
 
-``base`` holds ``documents`` (doc_id, text, source), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding).
+``base`` holds ``documents`` (doc_id, text, source), ``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url).
 Digest columns let two runs, or a run and its reader, be compared without moving texts.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cartwheel.llm.decontamination import contamination
+from cartwheel.llm.fill_in_middle import fill_in_middle, restored_text
 from cartwheel.llm.license_scan import scan_licenses
 from cartwheel.llm.line_dedup import drop_common_lines
 from cartwheel.llm.lm_scoring import lm_scores
@@ -17,11 +18,15 @@ from cartwheel.llm.multi_index import nearest_neighbours
 from cartwheel.llm.near_dedup import near_duplicates
 from cartwheel.llm.pseudonyms import replace_personal_data
 from cartwheel.llm.quality import score_quality
+from cartwheel.llm.target_sampling import sample_like_target
+from cartwheel.llm.url_rules import RULES_SCHEMA, judge_urls
 
 #: Key of the pseudonyms when the session sets none; anyone can undo these.
 OPEN_KEY = "cartwheel-open-key"
 FOLDS, HELD_OUT_FOLD = 7, 2
 QUERY_EVERY = 100
+#: Places on the web that the corpus takes or leaves, unless a longer rule says otherwise.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
@@ -81,3 +86,20 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     scores = lm_scores(documents(spark, base), ~held_out(F.col("doc_id")))
     return scores.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the corpus may take each page, by the rules for its host and path."""
+    return judge_urls(spark.read.parquet(f"{base}/pages.parquet"), spark.createDataFrame(URL_RULES, RULES_SCHEMA))
+
+
+def gap_filling_documents(spark: SparkSession, base: str) -> DataFrame:
+    """How each document is cut for gap filling, with digests of the output and of the text restored from it."""
+    cut = fill_in_middle(documents(spark, base).select("doc_id", "text"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def benchmark_like_sample(spark: SparkSession, base: str) -> DataFrame:
+    """A tenth of the documents, drawn for words that the benchmarks use."""
+    return sample_like_target(documents(spark, base), spark.read.parquet(f"{base}/benchmark.parquet"))
