@@ -76,6 +76,12 @@ def norm(a: Column) -> Column:
 
 
 def parse_whole(name: str) -> Column:
-    """The text column ``name`` as a variant if all of it is one JSON value; text after the value gives NULL."""
-    alone = F.try_parse_json(F.concat(F.lit("["), F.col(name), F.lit("]")))
-    return F.when(alone.isNotNull(), F.try_parse_json(F.col(name)))
+    """The text column ``name`` as a variant if all of it is one JSON value, else NULL.
+
+    The text is parsed as the first of two array elements; the second is its own hash, which no text can hold. Both are
+    found again only if the text neither ends early nor brings further values.
+    """
+    seal = F.md5(F.col(name))
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(name), F.lit(',"'), seal, F.lit('"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string").eqNullSafe(seal) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel import AS_OF
 from cartwheel.operators import intent, loads
 from cartwheel.functions.time import utc_day
-from cartwheel.sources.tables import move_table, read_raw, replace_table, state_table_scan, stored_tables
+from cartwheel.sources.tables import move_table, point_table, read_raw, replace_table, state_table_scan, stored_tables
 
 
 def typed_products(spark: SparkSession, base: str) -> DataFrame:
@@ -91,7 +91,7 @@ from cartwheel.functions.masking import register_mask_function, tagged_columns
 from cartwheel.operators import (catalog, customers, governance, marketing, offers, outcomes, quality,  # noqa: E402
                                  recommend, retrieval, sessions)
 from cartwheel.schemas import CUSTOMER_TYPED, PII_COLUMNS  # noqa: E402
-from cartwheel.session import run_folder  # noqa: E402
+from cartwheel.session import run_folder, table_folder  # noqa: E402
 from cartwheel.sources import csv as csv_io, snapshots  # noqa: E402
 from pyspark.sql import functions as F  # noqa: E402
 
@@ -157,14 +157,37 @@ def high_value_segment_exact(spark, base):
         "customer_id", "ltv_score", "is_high_value")
 
 
+#: Customer profiles lie in a database of their own; readers are given the other one, which holds only the views of their roles.
+CUSTOMER_VAULT, CUSTOMER_VIEWS = "customer_vault", "customer_views"
+
+
+def store_customers(spark, path: str) -> str:
+    """Let the table behind all role views read the profiles in the folder ``path``; returns its name."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {CUSTOMER_VIEWS} LOCATION '{table_folder(spark, CUSTOMER_VIEWS)}'")
+    return point_table(spark, "customer_profiles", CUSTOMER_VAULT, table_folder(spark, CUSTOMER_VAULT), path)
+
+
+def publish_role_views(spark, base, roles=(MASKED_ROLE, "support_role")):
+    """Store the customer profiles, publish each role's lasting view of them, and report what the role can read there."""
+    table = store_customers(spark, snapshots.publish(typed_customers(spark, base), table_folder(spark, "customer_profiles")))
+    views = {role: governance.publish_role_view(spark, table, role, CUSTOMER_VIEWS) for role in roles}
+    return reduce(DataFrame.unionByName, [quality.readable_report(spark.table(view), role) for role, view in views.items()])
+
+
+def masked_profiles(spark, base, role: str = MASKED_ROLE) -> DataFrame:
+    """The rows of a role's customer view, for use in other jobs; nothing is published."""
+    return governance.masked_customer_view(typed_customers(spark, base), role)
+
+
 def masked_customer_view(spark, base, role: str = MASKED_ROLE):
-    """Publish the view ``customer_profiles_masked``, the only customer table for readers, and return its rows."""
-    governance.masked_customer_view(typed_customers(spark, base), role).createOrReplaceTempView("customer_profiles_masked")
-    return spark.table("customer_profiles_masked")
+    """Publish the customer view of ``role``, the only customer table that it reads, and return its rows as found there."""
+    governance.role_view_name(role)
+    table = store_customers(spark, snapshots.publish(typed_customers(spark, base), table_folder(spark, "customer_profiles")))
+    return spark.table(governance.publish_role_view(spark, table, role, CUSTOMER_VIEWS))
 
 
 def customer_name_search(spark, base, term: str = "Ri", role: str = "support_role"):
-    return governance.customer_name_search(masked_customer_view(spark, base, role), term)
+    return governance.customer_name_search(masked_profiles(spark, base, role), term)
 
 
 def customer_name_search_masked(spark, base, term: str = "Ri"):
@@ -219,7 +242,7 @@ def tier_category_daily_trend(spark, base, as_of: datetime = AS_OF):
 def reengagement_audience(spark, base, as_of: datetime = AS_OF, role: str = MASKED_ROLE):
     lapsed = lapsed_top_browsers(spark, base, as_of)
     return customers.reengagement_audience(
-        lapsed, masked_customer_view(spark, base, role), gold(spark, base, as_of),
+        lapsed, masked_profiles(spark, base, role), gold(spark, base, as_of),
         state_table_scan(spark, base, "personalized_offers"), as_of)
 
 
@@ -253,10 +276,9 @@ def recent_purchases(spark, base, n: int = 5):
 def portal_customer_table(spark, base, as_of: datetime = AS_OF, role: str = MASKED_ROLE):
     """Precompute the portal's serving table, written sorted by customer_id."""
     table = customers.portal_customer_table(
-        masked_customer_view(spark, base, role), typed_purchases(spark, base),
+        masked_profiles(spark, base, role), typed_purchases(spark, base),
         state_table_scan(spark, base, "personalized_offers"), gold(spark, base, as_of), as_of)
-    path = run_folder(spark, "portal_customer_table") + "/portal"
-    folder = snapshots.publish(table.repartitionByRange("customer_id"), path, sort_by=["customer_id"])
+    folder = snapshots.publish(table.repartitionByRange("customer_id"), table_folder(spark, "portal_customers"), sort_by=["customer_id"])
     return spark.read.parquet(folder)
 
 
@@ -289,7 +311,7 @@ def publish_offer_store(spark, base, table: str, as_of: datetime = AS_OF) -> str
 
 
 def offer_store_refresh(spark, base, as_of: datetime = AS_OF):
-    table = run_folder(spark, "offer_store_refresh")
+    table = table_folder(spark, "offer_store")
     return spark.read.parquet(publish_offer_store(spark, base, table, as_of))
 
 
@@ -304,7 +326,7 @@ def recommendations(spark, base, as_of: datetime = AS_OF, k: int = 5) -> DataFra
 
 def offer_upsert(spark, base, as_of: datetime = AS_OF):
     """Turn current recommendation scores into offers and publish the new offer state."""
-    table = run_folder(spark, "offer_upsert")
+    table = table_folder(spark, "offer_store")
     existing = spark.read.parquet(publish_offer_store(spark, base, table, as_of))
     new = offers.offers_from_recommendations(recommendations(spark, base, as_of), as_of)
     merged = offers.offer_upsert(existing, new)
@@ -319,7 +341,7 @@ def session_store_upsert(spark, base, as_of: datetime = AS_OF):
     """Merge accepted session updates and publish the session table as a new version."""
     checked = sessions.conform_sessions(state_table_scan(spark, base, "active_sessions"), as_of)
     merged = sessions.session_store_upsert(checked.where(F.col("accepted")))
-    table = run_folder(spark, "session_store_upsert") + "/sessions"
+    table = table_folder(spark, "sessions")
     return spark.read.parquet(snapshots.publish(merged, table, sort_by=["session_id"]))
 
 
@@ -337,7 +359,7 @@ def catalog_merge(spark, base):
     """Apply the change feed to the given catalog and publish the result as a new table version.
 
     The input catalog stays readable as it is until the new version is complete."""
-    table = run_folder(spark, "catalog_merge") + "/products"
+    table = table_folder(spark, "products")
     return spark.read.parquet(snapshots.publish(merged_catalog(spark, base), table))
 
 
@@ -385,9 +407,7 @@ def style_assistant_batch(spark, base, as_of: datetime = AS_OF):
         typed_customers(spark, base), gold(spark, base, as_of),
         customers.recent_purchases(typed_purchases(spark, base), typed_products(spark, base)),
         recommendations(spark, base, as_of))
-    path = run_folder(spark, "style_assistant_batch") + "/contexts"
-    docs.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(snapshots.publish(docs, table_folder(spark, "assistant_contexts")))
 
 
 def parse_recommendations(spark, base):
@@ -435,8 +455,7 @@ def run_setup(spark, base, root: str, role: str = MASKED_ROLE) -> DataFrame:
         snapshots.clustered_write(typed[name], keys, f"{root}/{name}")
     register_mask_function(spark)
     written = {name: spark.read.parquet(f"{root}/{name}") for name in CLUSTER_KEYS}
-    governance.masked_customer_view(written["customer_profiles"], role).createOrReplaceTempView(
-        "customer_profiles_masked")
+    governance.publish_role_view(spark, store_customers(spark, f"{root}/customer_profiles"), role, CUSTOMER_VIEWS)
     expected = raw_counts(spark, base)
     tagged = set(tagged_columns(written["customer_profiles"]))
     checks = [quality.row_count_check({n: written[n]}, {n: expected[n]})
@@ -529,13 +548,14 @@ def offer_baskets(spark, base, as_of: datetime = AS_OF):
     """Publish each shopper's open offers with their latest session and cart, sorted for lookup by customer.
 
     ``base`` is a folder or a JDBC address; offers and sessions are checked, stored and read back first."""
-    table = run_folder(spark, "offer_baskets")
-    stored = spark.read.parquet(publish_offer_store(spark, base, table, as_of))
+    stored = spark.read.parquet(publish_offer_store(spark, base, table_folder(spark, "offer_store"), as_of))
     baskets = offers.offer_baskets(stored, session_store_upsert(spark, base, as_of), as_of)
-    folder = snapshots.publish(baskets.repartitionByRange("customer_id"), f"{table}/baskets", sort_by=["customer_id"])
+    folder = snapshots.publish(baskets.repartitionByRange("customer_id"), table_folder(spark, "offer_baskets"), sort_by=["customer_id"])
     return spark.read.parquet(folder)
 
 
+#: Stored tables, published by the jobs above, that hold a customer_id.
+CUSTOMER_STATES = ["customer_profiles", "portal_customers", "offer_store/offers", "offer_store/_quarantine", "sessions", "offer_baskets", "assistant_contexts"]
 CUSTOMER_TABLES = ["customer_profiles", "purchase_history", "clickstream_events", "personalized_offers", "active_sessions",
                    "recommendation_responses"]
 
@@ -543,13 +563,14 @@ CUSTOMER_TABLES = ["customer_profiles", "purchase_history", "clickstream_events"
 def erase_customers(spark, base, customer_ids=("CUST-000000001", "CUST-000000002", "CUST-000000003"), derived=(), database: str = "marketing"):
     """Write a version of every customer table without the given shoppers and report the rows removed.
 
-    All tables of ``database`` with a ``customer_id`` get a new version without them too, under the same name, and so do the published
-    tables in the folders that ``derived`` names.
+    Everything that the jobs here have published gets a new version without them too, at the same address or under the same name: the
+    tables in CUSTOMER_STATES, those of ``database`` and of the role views, and the published tables in the folders that ``derived`` names.
     Files of earlier versions are never deleted here: expire them with the storage's own retention."""
     root, keys = run_folder(spark, "erase_customers"), customers.keys_frame(spark, customer_ids, trim=True)
-    for table in derived:
+    published = [t for t in (table_folder(spark, name) for name in CUSTOMER_STATES) if snapshots.current_version(spark, t)]
+    for table in (*published, *derived):
         snapshots.publish(customers.without_customers(snapshots.read_current(spark, table), keys), table)
-    for name in stored_tables(spark, database, "customer_id"):
+    for name in stored_tables(spark, database, "customer_id") + stored_tables(spark, CUSTOMER_VAULT, "customer_id"):
         move_table(customers.without_customers(spark.table(name), keys), name, f"{root}/{name.replace('`', '')}")
     reports = []
     for name in CUSTOMER_TABLES:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
+import re
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from cartwheel.functions.masking import PII_TAG, mask_value, tag_columns
+from cartwheel.functions.masking import MASK, MASKED_ROLE, PII_TAG, mask_value, tag_columns
 from cartwheel.plans.order_stats import kth_smallest
 from cartwheel.schemas import PII_COLUMNS
 
@@ -28,6 +30,25 @@ def masked_customer_view(customers: DataFrame, role: str, columns=PII_COLUMNS) -
     ])
 
 
+def role_view_name(role: str) -> str:
+    """The name of a role's customer view. Catalogs ignore case and roles don't, so a role with other than a-z, 0-9 and _ goes by its hash."""
+    if not role:
+        raise ValueError("role is required")
+    return "customer_profiles_" + (role if re.fullmatch(r"[a-z0-9_]+", role) else hashlib.sha256(role.encode()).hexdigest()[:32])
+
+
+def publish_role_view(spark: SparkSession, table: str, role: str, database: str, columns=PII_COLUMNS) -> str:
+    """Create or replace the lasting view through which ``role`` reads the catalog table ``table``, and return its name.
+
+    Every session that uses the catalog finds the view. It holds the mask, not a copy of the rows, so it follows the table.
+    """
+    view = f"`{database}`.`{role_view_name(role)}`"
+    masked = columns if role == MASKED_ROLE else ()
+    shown = [f"'{MASK}' AS `{c}`" if c in masked else f"`{c}`" for c in spark.table(table).columns]
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(shown)} FROM {table}")
+    return view
+
+
 def customer_name_search(masked: DataFrame, term: str) -> DataFrame:
     """Masked-view rows whose lower-cased first or last name is LIKE ``%term%``.
 
@@ -130,6 +151,17 @@ SELECT customer_id, '****' AS first_name, '****' AS last_name, '****' AS email,
 FROM customer_profiles
 """
 
+ROLE_VIEWS_SQL = """
+WITH seen AS (
+  SELECT role, customer_id, CASE WHEN masked THEN '****' ELSE first_name END AS first_name, CASE WHEN masked THEN '****' ELSE last_name END AS last_name,
+         CASE WHEN masked THEN '****' ELSE email END AS email, CASE WHEN masked THEN '****' ELSE credit_card_last4 END AS credit_card_last4,
+         age_bucket, gender, loyalty_tier, CAST(loyalty_points AS VARCHAR) AS loyalty_points, CAST(ltv_score AS VARCHAR) AS ltv_score,
+         preferred_categories, CAST(last_purchase_date AS VARCHAR) AS last_purchase_date, CAST(created_at AS VARCHAR) AS created_at
+  FROM customer_profiles, (VALUES ('marketing_role', true), ('support_role', false)) roles(role, masked))
+SELECT role, column_name, count(*) AS row_count, count(*) FILTER (value = '****') AS masked, count(*) FILTER (value <> '****') AS readable
+FROM seen UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE role))) GROUP BY role, column_name
+"""
+
 CUSTOMER_NAME_SEARCH_SQL = """
 SELECT customer_id, first_name, last_name, email, loyalty_tier
 FROM customer_profiles

@@ -43,6 +43,16 @@ def governance_audit(spark: SparkSession, table: DataFrame, expected: list[str],
     return spark.createDataFrame(rows, "check string, subject string, status string")
 
 
+def readable_report(view: DataFrame, role: str) -> DataFrame:
+    """What ``role`` can read in ``view``: one row per column with its rows, the masked ones and those with a readable value."""
+    counts = view.agg(F.count(F.lit(1)).alias("rows"), *[
+        F.struct(F.count(F.col(f.name)).alias("filled"), (F.count_if(F.col(f.name) == MASK) if f.dataType == T.StringType() else F.lit(0).cast("long"))
+                 .alias("masked")).alias(f"c{i}") for i, f in enumerate(view.schema.fields)])
+    return counts.select(F.inline(F.array(*[F.struct(
+        F.lit(role).alias("role"), F.lit(name).alias("column_name"), F.col("rows").alias("row_count"), F.col(f"c{i}.masked").alias("masked"),
+        (F.col(f"c{i}.filled") - F.col(f"c{i}.masked")).alias("readable")) for i, name in enumerate(view.columns)])))
+
+
 def column_report(table: DataFrame, name: str) -> DataFrame:
     """One row per column of ``table``: position, type, rows, filled rows, and whether all its values are masked."""
     fields = table.schema.fields

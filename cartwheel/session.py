@@ -42,6 +42,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def table_folder(spark: SparkSession, name: str) -> str:
+    """The lasting address of the table ``name``; every run of a job publishes its next version there."""
+    return f"{checkpoint_root(spark)}/cartwheel/tables/{name}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/cartwheel/{job}/{uuid.uuid4().hex}"

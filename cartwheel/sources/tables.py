@@ -48,6 +48,22 @@ def replace_table(df: DataFrame, name: str, database: str | None = None,
     return spark.table(name)
 
 
+def point_table(spark: SparkSession, name: str, database: str, location: str, path: str) -> str:
+    """Let the catalog table ``database.name`` read the Parquet folder ``path`` and return its quoted name.
+
+    An existing table of the same columns only moves there, so views on it go on and show the new rows.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    full, types = f"`{database}`.`{name}`", spark.read.parquet(path).dtypes
+    if spark.catalog.tableExists(full) and spark.table(full).dtypes == types:
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(full)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {full}")  # the files of an external table stay
+        spark.catalog.createTable(full, path, "parquet")
+    return full
+
+
 def stored_tables(spark: SparkSession, database: str, column: str) -> list[str]:
     """Quoted names of the tables in ``database`` that have ``column``; views hold no rows of their own and are left out."""
     if not spark.catalog.databaseExists(database):

@@ -29,9 +29,9 @@ def test_top_k_is_whole_over_many_partitions(spark):
 
 
 def test_json_with_trailing_text_is_not_parsed(spark):
-    texts = ['{"a": 1}', '{"a": 1} Hope this helps!', '[{"a": 1}] x', "", None]
+    texts = ['{"a": 1}', '{"a": 1} Hope this helps!', '[{"a": 1}] x', "", None, '{"a": 1}, {"b": 2}', '{"a": 1}] thanks', ' [1, 2]\n', '1], [2', '{"a": 1},']
     got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", parse_whole("t").isNotNull().alias("ok"))
-    assert [r.ok for r in got.orderBy("i").collect()] == [True, False, False, False, False]
+    assert [r.ok for r in got.orderBy("i").collect()] == [True, False, False, False, False, False, False, True, False, False]
 
 
 def test_scores_tie_across_a_power_of_ten(spark):
