@@ -42,29 +42,39 @@ def unit_vector(values: Column) -> Column:
     return F.transform(F.array(values), _scaled)[0]
 
 
-def hashed_vector(text: Column, dims: int = DIMS) -> Column:
-    """Unit-length hashed bag-of-words vector of ``text`` as ARRAY<DOUBLE>.
-
-    Only the buckets in use are counted, in order; the slots between them are
-    filled with runs of zeros. The cost follows the words of the text, not ``dims``.
-    """
+def hashed_terms(text: Column, dims: int = DIMS) -> Column:
+    """Hashed bag of words of ``text`` as ARRAY<STRUCT<slot: INT, weight: DOUBLE>>: the buckets in use, in order, scaled to unit length."""
     def counted(buckets: Column) -> Column:
         return F.transform(F.array_sort(F.array_distinct(buckets)), lambda slot: F.struct(
             slot.cast("int").alias("slot"),
             (F.size(buckets) - F.size(F.array_remove(buckets, slot))).cast("double").alias("n")))
 
-    def laid_out(used: Column) -> Column:
+    def scaled(used: Column) -> Column:
+        return F.aggregate(used, F.lit(0.0), lambda acc, u: acc + u["n"] * u["n"], lambda sumsq: F.transform(
+            used, lambda u: F.struct(u["slot"].alias("slot"), (u["n"] / F.sqrt(sumsq)).alias("weight"))))
+
+    # One-item arrays bind a value once, so that nothing upstream is evaluated again for each use.
+    buckets = F.transform(tokens(text), lambda t: token_bucket(t, dims))
+    return F.transform(F.transform(F.array(buckets), counted), scaled)[0]
+
+
+def laid_out(terms: Column, dims: int = DIMS) -> Column:
+    """``terms`` as ARRAY<DOUBLE>: their weights, with runs of zeros between the slots in use."""
+    def fill(used: Column) -> Column:
         def slot_before(i: Column) -> Column:
             return F.coalesce(F.get(used, i - 1)["slot"], F.lit(-1))
 
-        return F.aggregate(used, F.lit(0.0), lambda acc, u: acc + u["n"] * u["n"], lambda sumsq: F.concat(
+        return F.concat(
             F.flatten(F.transform(used, lambda u, i: F.concat(
-                F.array_repeat(F.lit(0.0), u["slot"] - slot_before(i) - 1), F.array(u["n"] / F.sqrt(sumsq))))),
-            F.array_repeat(F.lit(0.0), F.lit(dims - 1) - slot_before(F.size(used)))))
+                F.array_repeat(F.lit(0.0), u["slot"] - slot_before(i) - 1), F.array(u["weight"])))),
+            F.array_repeat(F.lit(0.0), F.lit(dims - 1) - slot_before(F.size(used))))
 
-    # One-item arrays bind a value once, so that nothing upstream is evaluated again for each use.
-    buckets = F.transform(tokens(text), lambda t: token_bucket(t, dims))
-    return F.transform(F.transform(F.array(buckets), counted), laid_out)[0]
+    return F.transform(F.array(terms), fill)[0]
+
+
+def hashed_vector(text: Column, dims: int = DIMS) -> Column:
+    """Unit-length hashed bag-of-words vector of ``text`` as ARRAY<DOUBLE>. The cost follows the words of the text, not ``dims``."""
+    return laid_out(hashed_terms(text, dims), dims)
 
 
 def dot(a: Column, b: Column) -> Column:

@@ -315,20 +315,21 @@ def offer_store_refresh(spark, base, as_of: datetime = AS_OF):
     return spark.read.parquet(publish_offer_store(spark, base, table, as_of))
 
 
-def product_index(spark, base) -> DataFrame:
-    return retrieval.product_index_build(typed_products(spark, base))
+def product_index(spark, base, index: str | None = None) -> DataFrame:
+    """The published index at the address ``index``, so that only query texts are embedded; without one, the catalog is embedded here."""
+    return snapshots.read_current(spark, index) if index else retrieval.product_index_build(typed_products(spark, base))
 
 
-def recommendations(spark, base, as_of: datetime = AS_OF, k: int = 5) -> DataFrame:
+def recommendations(spark, base, as_of: datetime = AS_OF, k: int = 5, index: str | None = None) -> DataFrame:
     return recommend.recommend_products(typed_customers(spark, base), gold(spark, base, as_of),
-                                        product_index(spark, base), k)
+                                        product_index(spark, base, index), k)
 
 
-def offer_upsert(spark, base, as_of: datetime = AS_OF):
+def offer_upsert(spark, base, as_of: datetime = AS_OF, index: str | None = None):
     """Turn current recommendation scores into offers and publish the new offer state."""
     table = table_folder(spark, "offer_store")
     existing = spark.read.parquet(publish_offer_store(spark, base, table, as_of))
-    new = offers.offers_from_recommendations(recommendations(spark, base, as_of), as_of)
+    new = offers.offers_from_recommendations(recommendations(spark, base, as_of, index=index), as_of)
     merged = offers.offer_upsert(existing, new)
     return spark.read.parquet(snapshots.publish(merged, f"{table}/offers"))
 
@@ -351,6 +352,10 @@ def session_state(spark, base, as_of: datetime = AS_OF):
 
 # --- catalog and retrieval ---------------------------------------------------
 
+#: Address of the published index below the table folder; recommendation jobs take it as ``index``.
+PRODUCT_INDEX = "product_index"
+
+
 def merged_catalog(spark, base):
     return catalog.catalog_merge(read_raw(spark, base, "products"), read_raw(spark, base, "product_changes"))
 
@@ -365,15 +370,16 @@ def catalog_merge(spark, base):
 
 def product_index_build(spark, base):
     """Embed every description and publish the index."""
-    table = run_folder(spark, "product_index_build") + "/index"
+    table = table_folder(spark, PRODUCT_INDEX)
     folder = snapshots.publish(product_index(spark, base), table)
     return spark.read.parquet(folder).select(*retrieval.INDEX_COLUMNS)
 
 
 def product_index_sync(spark, base):
-    """Sync a published index with the change feed; only changed text is embedded."""
-    table = run_folder(spark, "product_index_sync") + "/index"
-    snapshots.publish(product_index(spark, base), table)
+    """Bring the stored index in line with the change feed; only new or changed text is embedded. The first run builds the index."""
+    table = table_folder(spark, PRODUCT_INDEX)
+    if snapshots.current_version(spark, table) is None:
+        snapshots.publish(product_index(spark, base), table)
     synced = retrieval.product_index_sync(snapshots.read_current(spark, table), merged_catalog(spark, base))
     return spark.read.parquet(snapshots.publish(synced, table)).select(*retrieval.INDEX_COLUMNS)
 
@@ -381,32 +387,32 @@ def product_index_sync(spark, base):
 SEARCH_QUERIES = ["Denim Tops style recommendations", "waterproof coat", ""]
 
 
-def similarity_search(spark, base, queries=tuple(SEARCH_QUERIES), k: int = 5):
+def similarity_search(spark, base, queries=tuple(SEARCH_QUERIES), k: int = 5, index: str | None = None):
     texts = spark.createDataFrame([(q,) for q in queries], "query string")
-    return retrieval.similarity_search(product_index(spark, base), texts, k)
+    return retrieval.similarity_search(product_index(spark, base, index), texts, k)
 
 
-def recommend_products(spark, base, as_of: datetime = AS_OF, k: int = 5):
-    return recommendations(spark, base, as_of, k)
+def recommend_products(spark, base, as_of: datetime = AS_OF, k: int = 5, index: str | None = None):
+    return recommendations(spark, base, as_of, k, index)
 
 
-def search_term_recommendations(spark, base, as_of: datetime = AS_OF, k: int = 5):
+def search_term_recommendations(spark, base, as_of: datetime = AS_OF, k: int = 5, index: str | None = None):
     return recommend.search_term_recommendations(read_raw(spark, base, "clickstream_events"),
-                                                 product_index(spark, base), as_of, k)
+                                                 product_index(spark, base, index), as_of, k)
 
 
-def new_arrival_recommendations(spark, base, as_of: datetime = AS_OF, k: int = 5):
+def new_arrival_recommendations(spark, base, as_of: datetime = AS_OF, k: int = 5, index: str | None = None):
     return recommend.new_arrival_recommendations(read_raw(spark, base, "customer_profiles"),
-                                                 typed_products(spark, base), product_index(spark, base),
+                                                 typed_products(spark, base), product_index(spark, base, index),
                                                  as_of, k)
 
 
-def style_assistant_batch(spark, base, as_of: datetime = AS_OF):
+def style_assistant_batch(spark, base, as_of: datetime = AS_OF, index: str | None = None):
     """Build every shopper's assistant context and write the context table."""
     docs = recommend.style_assistant_batch(
         typed_customers(spark, base), gold(spark, base, as_of),
         customers.recent_purchases(typed_purchases(spark, base), typed_products(spark, base)),
-        recommendations(spark, base, as_of))
+        recommendations(spark, base, as_of, index=index))
     return spark.read.parquet(snapshots.publish(docs, table_folder(spark, "assistant_contexts")))
 
 

@@ -15,7 +15,8 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from cartwheel.functions.scoring import absolute_tie_key
-from cartwheel.functions.text import hashed_vector, norm, unit_vector
+from cartwheel.functions.text import hashed_terms, laid_out, norm, unit_vector
+from cartwheel.plans.inverted import inverted_top_k
 from cartwheel.plans.topk import ITEM_BLOCK_ROWS, QUERY_BLOCK_ROWS, blocked_top_k, top_k_block
 
 INDEX_COLUMNS = ["product_id", "name", "category", "price", "embedding"]
@@ -24,14 +25,22 @@ INDEX_COLUMNS = ["product_id", "name", "category", "price", "embedding"]
 def product_index_build(products: DataFrame) -> DataFrame:
     """Hashed description vector beside id, name, category and price.
 
-    ``description_md5`` lets a later sync re-embed only changed text.
+    ``terms`` holds the vector without its zeros, which is all that a search
+    reads, and ``description_md5`` lets a later sync re-embed only changed text.
     """
     return products.select(
         "product_id", "name", "category", "price",
-        hashed_vector(F.col("description")).alias("embedding"),
+        hashed_terms(F.col("description")).alias("terms"),
         F.md5(F.coalesce(F.col("description"), F.lit(""))).alias("description_md5"),
         F.col("description").isNull().alias("description_null"),
-    )
+    ).withColumn("embedding", laid_out(F.col("terms")))
+
+
+def texts_to_embed(index: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Products of ``catalog`` that are new to ``index`` or have another description there: what a sync embeds."""
+    same = index.select("product_id", F.col("description_md5").alias("__md5"))
+    now = catalog.withColumn("__md5", F.md5(F.coalesce(F.col("description"), F.lit(""))))
+    return now.join(same, ["product_id", "__md5"], "left_anti").drop("__md5")
 
 
 def product_index_sync(index: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -41,22 +50,22 @@ def product_index_sync(index: DataFrame, catalog: DataFrame) -> DataFrame:
     catalog, and only new or changed descriptions are embedded again: the
     vector expression sits in a CASE branch that unchanged rows never reach.
     """
-    old = index.select("product_id", F.col("embedding").alias("__old_vec"),
+    old = index.select("product_id", F.col("terms").alias("__old_terms"), F.col("embedding").alias("__old_vec"),
                        F.col("description_md5").alias("__old_md5"))
     md5 = F.md5(F.coalesce(F.col("description"), F.lit("")))
     unchanged = F.col("__old_vec").isNotNull() & (F.col("__old_md5") == md5)
     return (catalog.join(old, "product_id", "left")
             .select("product_id", "name", "category", "price",
-                    F.when(unchanged, F.col("__old_vec"))
-                    .otherwise(hashed_vector(F.col("description"))).alias("embedding"),
-                    md5.alias("description_md5"),
-                    F.col("description").isNull().alias("description_null")))
+                    F.when(unchanged, F.col("__old_terms")).otherwise(hashed_terms(F.col("description"))).alias("terms"),
+                    md5.alias("description_md5"), F.col("description").isNull().alias("description_null"),
+                    F.when(unchanged, F.col("__old_vec")).alias("embedding"))
+            .withColumn("embedding", F.coalesce("embedding", laid_out(F.col("terms")))))
 
 
 def embed_queries(texts: DataFrame, text_col: str = "query") -> DataFrame:
-    """Distinct query texts with their hashed vectors as ``(qkey, qvec)``."""
+    """Distinct query texts with their hashed vectors, without zeros, as ``(qkey, terms)``."""
     return (texts.select(F.col(text_col).alias("qkey")).where(F.col("qkey").isNotNull()).distinct()
-            .select("qkey", hashed_vector(F.col("qkey")).alias("qvec")))
+            .select("qkey", hashed_terms(F.col("qkey")).alias("terms")))
 
 
 def search_index(index: DataFrame, query_vectors: DataFrame, k: int = 5) -> DataFrame:
@@ -65,8 +74,8 @@ def search_index(index: DataFrame, query_vectors: DataFrame, k: int = 5) -> Data
     The score is the dot product of unit vectors (cosine), 0 when either is all
     zeros; ties within 1e-9 go to the smaller product id.
     """
-    items = index.select(F.col("product_id").alias("ikey"), F.col("embedding").alias("ivec"))
-    hits = blocked_top_k(query_vectors, items, k)
+    items = index.select(F.col("product_id").alias("ikey"), "terms")
+    hits = inverted_top_k(query_vectors, items, k)
     meta = index.select(F.col("product_id").alias("ikey"), "name", "category", "price")
     return (hits.join(meta, "ikey")
             .select(F.col("qkey").alias("query"), "rank", F.col("ikey").alias("product_id"),
