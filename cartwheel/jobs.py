@@ -93,6 +93,7 @@ from cartwheel.operators import (catalog, customers, governance, marketing, offe
 from cartwheel.schemas import CUSTOMER_TYPED, PII_COLUMNS  # noqa: E402
 from cartwheel.session import run_folder, table_folder  # noqa: E402
 from cartwheel.sources import csv as csv_io, snapshots  # noqa: E402
+from cartwheel.sources.ranges import key_ranges, range_number  # noqa: E402
 from pyspark.sql import functions as F  # noqa: E402
 
 MASKED_ROLE = "marketing_role"
@@ -334,6 +335,18 @@ def offer_upsert(spark, base, as_of: datetime = AS_OF, index: str | None = None)
     return spark.read.parquet(snapshots.publish(merged, f"{table}/offers"))
 
 
+def offer_store_parallel_read(spark, base, parts: int = 16):
+    """Read the offer table in key ranges of similar size, store the rows read as a snapshot, and report its ranges.
+
+    ``base`` is a folder or a JDBC address. Rows without a key form the last range."""
+    stored = state_table_scan(spark, base, "personalized_offers", parts=parts)
+    ranges = key_ranges(stored, "offer_id", parts)
+    numbered = stored.withColumn("part", range_number(F.col("offer_id"), ranges))
+    folder = snapshots.publish(numbered.repartition("part"), table_folder(spark, "offer_snapshot"), partition_by=["part"])
+    return (spark.read.parquet(folder).groupBy("part")
+            .agg(F.min("offer_id").alias("first_id"), F.max("offer_id").alias("last_id"), F.count(F.lit(1)).alias("row_count")))
+
+
 def conform_sessions(spark, base, as_of: datetime = AS_OF):
     return sessions.conform_sessions(state_table_scan(spark, base, "active_sessions"), as_of)
 
@@ -561,7 +574,7 @@ def offer_baskets(spark, base, as_of: datetime = AS_OF):
 
 
 #: Stored tables, published by the jobs above, that hold a customer_id.
-CUSTOMER_STATES = ["customer_profiles", "portal_customers", "offer_store/offers", "offer_store/_quarantine", "sessions", "offer_baskets", "assistant_contexts"]
+CUSTOMER_STATES = ["customer_profiles", "portal_customers", "offer_store/offers", "offer_store/_quarantine", "offer_snapshot", "sessions", "offer_baskets", "assistant_contexts"]
 CUSTOMER_TABLES = ["customer_profiles", "purchase_history", "clickstream_events", "personalized_offers", "active_sessions",
                    "recommendation_responses"]
 

@@ -31,6 +31,20 @@ def count_stats(counts: DataFrame) -> DataFrame:
     ).withColumn("n_value", F.col("n_all") - F.col("n_null"))
 
 
+def rows_before(counts: DataFrame, col: str, amount: str) -> DataFrame:
+    """``counts`` with ``before``: the total ``amount`` of all rows with a smaller ``col``, which no two rows share.
+
+    Totals run within ranges of ``col``, and each range starts where the ranges before it end, so no task sees all rows.
+    """
+    ranged = counts.repartitionByRange(col).withColumn("__range", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranged.groupBy("__range").agg(F.sum(amount).alias("__total"))
+              .select("__range", F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__start")))
+    within = Window.partitionBy("__range").orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.join(F.broadcast(starts), "__range")  # one row for each range
+            .withColumn("before", F.col("__start") + F.coalesce(F.sum(amount).over(within), F.lit(0))).drop("__range", "__start"))
+
+
 def kth_smallest(df: DataFrame, col: str, position: Callable[[Column, Column, Column], Column],
                  ranges: int = RANGES) -> Column:
     """Scalar column: the ``k``-th smallest non-NULL value of ``col`` (1-based, repeats counted).

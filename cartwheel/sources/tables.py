@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.schemas import RAW
+from cartwheel.sources.ranges import read_in_ranges
 
 
 def table_path(base: str, name: str) -> str:
@@ -16,16 +17,25 @@ def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(RAW[name]).parquet(table_path(base, name))
 
 
+#: Keys of the state tables, in the order of code points whatever the database's own order of text.
+STATE_KEYS = {"personalized_offers": 'offer_id COLLATE "C"', "active_sessions": 'session_id COLLATE "C"'}
+STATE_PARTS = 64
+
+
 def state_table_scan(spark: SparkSession, location: str, table: str,
-                     properties: dict | None = None) -> DataFrame:
+                     properties: dict | None = None, parts: int = STATE_PARTS) -> DataFrame:
     """Read an operational state table (offers, sessions).
 
     ``location`` is either a folder of Parquet snapshots or a JDBC URL, in
     which case the table is read through Spark's JDBC source with the given
-    connection properties. Its declared schema is applied either way.
+    connection properties, in ``parts`` key ranges at once if its key is known.
+    Its declared schema is applied either way.
     """
     if location.startswith("jdbc:"):
-        df = spark.read.jdbc(location, table, properties=properties or {})
+        if table in STATE_KEYS:
+            df = read_in_ranges(spark, location, table, STATE_KEYS[table], parts, properties)
+        else:
+            df = spark.read.jdbc(location, table, properties=properties or {})
         return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in RAW[table].fields])
     return read_raw(spark, location, table)
 
