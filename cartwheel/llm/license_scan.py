@@ -8,7 +8,9 @@ Three phrases always count, whatever the rules say: they are the floor that late
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -34,20 +36,30 @@ class Scanner:
 
     def scan(self, text: bytes) -> tuple[list[int], set[str], set[str], float]:
         """Word places of base phrases, base labels, all labels, and the highest confidence."""
-        line = b" ".join(text.translate(_BREAKS).split()).decode()
+        line = b" ".join(text.translate(_BREAKS).split()).decode(errors="replace")
         keywords = {word for _, word in self.automaton.iter(line)}
         places, base = [], set()
         for phrase, label in BASE_PHRASES.items() if "license" in keywords else ():
+            at = word = 0
             for match in re.finditer(rf"(?<![^ ]){phrase}(?![^ ])", line):
-                places.append(line.count(" ", 0, match.start()))
+                word += line.count(" ", at, match.start())
+                at = match.start()
+                places.append(word)
                 base.add(label)
-        kept: list[tuple[int, int, str, float]] = []
+        labels, score = set(base), 0.6 * bool(base)
+        spans: list[tuple[int, int]] = []
+        # Starts of the kept spans in order, and how far the spans up to each reach: one of them holds a match if they reach its end.
+        starts, reach = [], []
         for rule in self.rules:
             if not keywords.isdisjoint(rule.keywords):
-                for match in rule.pattern.finditer(line):
-                    if not any(a <= match.start() and match.end() <= b for a, b, _, _ in kept):
-                        kept.append((*match.span(), rule.label, rule.confidence))
-        return places, base, base | {k[2] for k in kept}, max([0.6 * bool(base), *(k[3] for k in kept)])
+                found = [match.span() for match in rule.pattern.finditer(line)]
+                found = [(a, b) for a, b in found if not (before := bisect_right(starts, a)) or reach[before - 1] < b]
+                if found:
+                    labels.add(rule.label)
+                    score = max(score, rule.confidence)
+                    spans = sorted(spans + found)
+                    starts, reach = [a for a, _ in spans], list(accumulate((b for _, b in spans), max))
+        return places, base, labels, score
 
 
 FIELDS = {"n_words": pa.int64(), "n_base": pa.int64(), "first_word": pa.int64(), "last_word": pa.int64(),

@@ -185,9 +185,12 @@ PHONE = (r"(?<![\w+])\+?\d{0,3}[ .-]?\(\d{3}\) ?\d{3}[ -]\d{4}(?!\d)|(?<![\w+])\
          r"|(?<![\w+])(?<!\d[.-])(?:(?:1[ .-])?[2-9]\d\d(?P<gap>[ .-])[2-9]\d\d(?P=gap)\d{4}"
          r"|0[1-9](?P<pause>[ .-])\d\d(?:(?P=pause)\d\d){3}|0\d\d[ -]\d{4}[ -]\d{4}|0\d{3}[ -]\d{3}[ -]\d{4}|0\d{2,4}[ /-]\d{6,8})(?!\w|[.-]\d)")
 
+#: Looked for at the start of a run of its characters, and elsewhere, as after a number, no more than 64 characters ahead: long runs without an @ cost one pass.
+EMAIL = r"(?:(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++|[A-Za-z0-9._%+-]{1,64}+)@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+"
+
 #: Kinds of personal data, the form of each, and how it is validated and replaced. The first that fits wins.
 KINDS: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
+    "email": (EMAIL, _email),
     "secret": (r"\bAKIA[0-9A-Z]{16}\b|\bpassword=[^\s.,;]{6,}|\b[0-9a-f]{40}\b", _secret),
     "iban": (IBAN, _iban),
     "date": (DATE, _date),
