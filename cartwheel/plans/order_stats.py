@@ -1,34 +1,21 @@
 """Exact order statistics without a global sort.
 
 A global window (``percent_rank`` over the whole table) moves every row into
-one task. Instead, rows are first counted per distinct value (partial
-aggregation absorbs repeated values, however hot), the distinct values are cut
-into ``ranges`` ranges at approximate quantiles, and only per-range totals
-(a bounded number of rows) are accumulated in order. The range holding the
-wanted position is then scanned alone, so no task ever sees more than about
-1/``ranges`` of the distinct values.
+one task. Here a quantile sketch, merged from all tasks, first says between
+which two values the wanted position must lie. The rows below and between them
+are then counted exactly, with a sketch of each part, and the search goes on in
+the part that holds the position. Each pass leaves less than a thousandth of
+the rows, and a sketch of few rows names the value itself.
 """
 
 from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-RANGES = 256
-
-
-def value_counts(df: DataFrame, col: str) -> DataFrame:
-    """One row per distinct value of ``col`` (NULL included) with its row count."""
-    return df.groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("cnt"))
-
-
-def count_stats(counts: DataFrame) -> DataFrame:
-    """One row: ``n_all`` rows, ``n_null`` NULL rows, ``n_value`` non-NULL rows."""
-    return counts.agg(
-        F.coalesce(F.sum("cnt"), F.lit(0)).cast("long").alias("n_all"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("cnt"))), F.lit(0)).cast("long").alias("n_null"),
-    ).withColumn("n_value", F.col("n_all") - F.col("n_null"))
+#: Values that a KLL sketch keeps. It is exact up to that many rows.
+SKETCH_SIZE = 16384
 
 
 def rows_before(counts: DataFrame, col: str, amount: str) -> DataFrame:
@@ -45,36 +32,46 @@ def rows_before(counts: DataFrame, col: str, amount: str) -> DataFrame:
             .withColumn("before", F.col("__start") + F.coalesce(F.sum(amount).over(within), F.lit(0))).drop("__range", "__start"))
 
 
-def kth_smallest(df: DataFrame, col: str, position: Callable[[Column, Column, Column], Column],
-                 ranges: int = RANGES) -> Column:
-    """Scalar column: the ``k``-th smallest non-NULL value of ``col`` (1-based, repeats counted).
+def _around(spark: SparkSession, sketch: bytes, n: int, k: int, size: int) -> tuple[float, float]:
+    """Two values of a sketch of ``n`` rows between which the ``k``-th smallest lies, almost surely; equal if the sketch is exact."""
+    error, middle = 4 / size ** 0.9 if n > size else 0.0, (k - 0.5) / n
+    ranks = {"low": max(0.0, middle - error), "high": min(1.0, middle + error)}
+    # Without a table to read, this is worked out while planning and runs no job.
+    return tuple(spark.sql("SELECT kll_sketch_get_quantile_double(:sketch, :low), kll_sketch_get_quantile_double(:sketch, :high)",
+                           args={"sketch": bytearray(sketch), **ranks}).first())
 
-    ``position(n_all, n_null, n_value)`` gives ``k`` from the table's counts.
-    The result is NULL when ``k`` is outside ``1..n_value``. The value comes
-    back as a scalar subquery, so callers compare rows with it without a join.
-    """
-    counts = value_counts(df, col)
-    stats = count_stats(counts)
-    k = stats.select(position(F.col("n_all"), F.col("n_null"), F.col("n_value")).cast("long")).scalar()
-
-    values = counts.where(F.col("value").isNotNull())
-    fractions = [i / ranges for i in range(1, ranges)]
-    bounds = values.agg(F.percentile_approx("value", fractions, 10 * ranges).alias("b")).scalar()
-    ranged = (values.withColumn("__bounds", bounds)
-              .withColumn("range_id", F.size(F.filter("__bounds", lambda b: b < F.col("value"))))
-              .drop("__bounds"))
 
-    totals = ranged.groupBy("range_id").agg(F.sum("cnt").alias("total"))
-    ordered = Window.orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)
-    located = (totals
-               .withColumn("before", F.coalesce(F.sum("total").over(ordered), F.lit(0)))
-               .where((F.col("before") < k) & (k <= F.col("before") + F.col("total"))))
-    target = located.select(F.struct("range_id", "before")).scalar()
-    target_range, target_before = target["range_id"], target["before"]
+def kth_smallest(df: DataFrame, col: str, position: Callable[[Column, Column, Column], Column], sketch_size: int = SKETCH_SIZE) -> Column:
+    """The ``k``-th smallest non-NULL value of the number column ``col`` (1-based, repeats counted), as a literal.
 
-    within = Window.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    return (ranged.where(F.col("range_id") == target_range)
-            .withColumn("upto", target_before + F.sum("cnt").over(within))
-            .where(F.col("upto") >= k)
-            .agg(F.min("value"))
-            .scalar())
+    ``position(n_all, n_null, n_value)`` gives ``k`` from the table's counts.
+    The result is NULL when ``k`` is outside ``1..n_value``. NaN is the greatest value.
+    """
+    spark, value = df.sparkSession, F.col(col).cast("double")
+    number = F.when(~F.isnan(value), value)
+
+    def sketch(condition: Column) -> Column:
+        return F.kll_sketch_agg_double(F.when(condition, number), F.lit(sketch_size))
+
+    whole = df.agg(F.count(F.lit(1)).alias("all"), F.count(value).alias("values"), F.count(number).alias("n"), sketch(F.lit(True)).alias("sketch"))
+    place = position(F.col("all"), F.col("all") - F.col("values"), F.col("values")).cast("long")
+    k, n_values, n, seen = whole.select(place, "values", "n", "sketch").first()
+    if k is None or not 1 <= k <= n_values:
+        return F.lit(None).cast("double")
+    if k > n:
+        return F.lit(float("nan"))
+    rows = df
+    while True:
+        # One pass counts the rows at both values and in the three parts that they make, and sketches each part for the next pass.
+        low, high = _around(spark, seen, n, k, sketch_size)
+        parts = {"below": number < low, "low": number == low, "inside": (number > low) & (number < high),
+                 "high": (number == high) & F.lit(high > low), "above": number > high}
+        counts = rows.agg(*[F.struct(F.count_if(c).alias("n"), (F.lit(None) if name in ("low", "high") else sketch(c)).alias("sketch")).alias(name)
+                            for name, c in parts.items()]).first()
+        for held in parts:
+            if k <= counts[held].n:
+                break
+            k -= counts[held].n
+        if held in ("low", "high"):
+            return F.lit(low if held == "low" else high)
+        rows, n, seen = rows.where(parts[held]), counts[held].n, counts[held].sketch

@@ -23,8 +23,19 @@ def test_kth_smallest_matches_sorting(spark):
         df = spark.createDataFrame([(v,) for v in vals], "x double")
         ordered = sorted(v for v in vals if v is not None)
         for k in {1, max(1, len(ordered) // 3), len(ordered), len(ordered) + 1}:
-            got = spark.range(1).select(kth_smallest(df, "x", lambda a, b, c: F.lit(k), ranges=8)).first()[0]
-            assert got == (ordered[k - 1] if 1 <= k <= len(ordered) else None)
+            # A small sketch needs several passes.
+            for size in (16, 16384):
+                got = spark.range(1).select(kth_smallest(df, "x", lambda a, b, c: F.lit(k), size)).first()[0]
+                assert got == (ordered[k - 1] if 1 <= k <= len(ordered) else None)
+
+
+def test_kth_smallest_among_few_values_and_nan(spark):
+    values = [1.0] * 300 + [2.0] * 300 + [-5.0, float("inf"), float("nan"), float("nan"), None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for k, want in {1: -5.0, 2: 1.0, 301: 1.0, 302: 2.0, 602: float("inf"), 603: float("nan"), 604: float("nan"), 605: None}.items():
+        got = spark.range(1).select(kth_smallest(df, "x", lambda a, b, c: F.lit(k), 16)).first()[0]
+        assert repr(got) == repr(want)
+    assert spark.range(1).select(kth_smallest(df.limit(0), "x", lambda a, b, c: a)).first()[0] is None
 
 
 def _brute_percent_rank(vals, pct):
