@@ -1,4 +1,4 @@
-"""URL rules, gap filling and target sampling against plain-Python versions, on small rows made up for the tests."""
+"""URL rules, gap filling, target sampling and long texts against plain-Python versions, on small rows made up for the tests."""
 
 from __future__ import annotations
 
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm import selection, url_rules
 from cartwheel.llm.fill_in_middle import fill_in_middle, restored_text
+from cartwheel.llm.license_rules import rules
+from cartwheel.llm.license_scan import BASE_PHRASES, Scanner
+from cartwheel.llm.pseudonyms import pseudonymise
 from cartwheel.llm.target_sampling import sample_like_target
 from cartwheel.llm.url_rules import RULES_SCHEMA, judge_urls
 
@@ -136,3 +139,28 @@ def test_kth_key_matches_a_sort(spark):
     for k in (1, 2, 250, 499, 500):
         assert selection.kth_key(keys, k) == sorted(pairs)[k - 1]
     assert selection.kth_key(keys, 0) is None and selection.kth_key(keys, 501) is None
+
+
+def test_long_unbroken_text_is_scanned_in_one_pass():
+    # A made-up blob as of an embedded picture, with one made-up address behind it.
+    blob = "".join(np.random.default_rng(1).choice(list("abcXYZ0189+/"), 1_000_000))
+    new, kinds = pseudonymise(f"{blob} write to jane.roe@example.org now", b"key")
+    assert kinds[-1:] == ["email"] and "jane.roe" not in new and new.endswith("@example.org now")
+    # Right behind a made-up phone number, without a gap.
+    assert pseudonymise("(212) 555-0147jane@example.org", b"key")[1] == ["phone", "email"]
+
+
+def test_many_notices_give_the_same_labels_as_comparing_all_pairs():
+    notices = ["licensed under the apache license 2 0", "mit license", "gnu general public license version 3", "gpl", "mozilla public license", "words"]
+    rng, scanner = np.random.default_rng(4), Scanner(rules())
+    for size in (1, 3, 8, 40):
+        line = " ".join(rng.choice(notices, size))
+        kept = []
+        for rule in scanner.rules:
+            for match in rule.pattern.finditer(line) if any(k in line for k in rule.keywords) else ():
+                if not any(a <= match.start() and match.end() <= b for a, b, _ in kept):
+                    kept.append((*match.span(), rule.label))
+        base = {label for phrase, label in BASE_PHRASES.items() if phrase in line}
+        assert scanner.scan(line.encode())[2] == base | {label for _, _, label in kept}
+    places, *_ = scanner.scan(b"One MIT License \xff here. " * 50_000)
+    assert places == list(range(1, 5 * 50_000, 5))
