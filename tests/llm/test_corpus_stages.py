@@ -13,6 +13,6 @@ def test_one_whole_page_stays_of_many_mirrored_ones(spark):
     others = [f"Own words of page{i} and nothing else{i}\nShared footer" for i in range(12)]
     rows = [(i, t) for i, t in enumerate(pages + others)] + [(None, pages[3]), (None, pages[4])]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    cleaned = corpus_pipeline.without_common_lines(spark, docs, "").localCheckpoint()
+    cleaned = corpus_pipeline.without_common_lines(spark, docs, "").checkpoint()
     left = {r.doc_id: r.text for r in corpus_pipeline.one_of_each_group(spark, cleaned, "").collect() if r.doc_id is not None}
     assert left == {0: pages[0].removesuffix("\nShared footer")} | {14 + i: t.removesuffix("\nShared footer") for i, t in enumerate(others)}
