@@ -11,11 +11,17 @@ from __future__ import annotations
 from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cartwheel import AS_OF
-from cartwheel.operators import intent, loads
+from cartwheel.functions.masking import register_mask_function, tagged_columns
 from cartwheel.functions.time import utc_day
+from cartwheel.operators import (catalog, customers, governance, intent, loads, marketing, offers, outcomes, quality,
+                                 recommend, retrieval, sessions)
+from cartwheel.schemas import CUSTOMER_TYPED, PII_COLUMNS
+from cartwheel.session import run_folder, table_folder
+from cartwheel.sources import csv as csv_io, snapshots
+from cartwheel.sources.ranges import key_ranges, range_number
 from cartwheel.sources.tables import move_table, point_table, read_raw, replace_table, state_table_scan, stored_tables
 
 
@@ -87,15 +93,6 @@ def browsing_history(spark, base, as_of: datetime = AS_OF):
 
 # --- governance --------------------------------------------------------------
 
-from cartwheel.functions.masking import register_mask_function, tagged_columns  # noqa: E402
-from cartwheel.operators import (catalog, customers, governance, marketing, offers, outcomes, quality,  # noqa: E402
-                                 recommend, retrieval, sessions)
-from cartwheel.schemas import CUSTOMER_TYPED, PII_COLUMNS  # noqa: E402
-from cartwheel.session import run_folder, table_folder  # noqa: E402
-from cartwheel.sources import csv as csv_io, snapshots  # noqa: E402
-from cartwheel.sources.ranges import key_ranges, range_number  # noqa: E402
-from pyspark.sql import functions as F  # noqa: E402
-
 MASKED_ROLE = "marketing_role"
 
 
