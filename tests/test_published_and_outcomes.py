@@ -6,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 
 from cartwheel import jobs
 from cartwheel.operators import catalog, customers, offers, outcomes
-from cartwheel.session import run_folder
+from cartwheel.session import run_folder, table_folder
 from cartwheel.sources import snapshots
 
 NOON = datetime(2026, 11, 1, 12, tzinfo=timezone.utc)
@@ -41,6 +41,18 @@ def test_erasure_finds_the_published_tables(spark, sf0001):
         assert spark.table(f"marketing.{n}").where(gone).isEmpty() and spark.table(f"marketing.{n}").count() == rows - erased
 
 
+def test_erasure_reaches_the_tables_of_other_jobs(spark, sf0001):
+    jobs.portal_customer_table(spark, sf0001)
+    jobs.publish_role_views(spark, sf0001)
+    gone, stored = "customer_id = 'CUST-000000002'", table_folder(spark, "portal_customers")
+    view = f"{jobs.CUSTOMER_VIEWS}.customer_profiles_support_role"
+    before = snapshots.read_current(spark, stored).count()
+    assert not snapshots.read_current(spark, stored).where(gone).isEmpty() and not spark.table(view).where(gone).isEmpty()
+    jobs.erase_customers(spark, sf0001, customer_ids=["CUST-000000002"])
+    assert snapshots.read_current(spark, stored).where(gone).isEmpty() and snapshots.read_current(spark, stored).count() == before - 1
+    assert spark.table(view).where(gone).isEmpty()
+
+
 def test_recommendation_outcomes_count_each_action_once_within_the_week(spark):
     def at(hours):
         return NOON + timedelta(hours=hours)
