@@ -11,13 +11,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.llm import chat_format, pseudonyms
+from cartwheel.llm import chat_format, mixing, pseudonyms
 from cartwheel.llm.decontamination import contamination
 from cartwheel.llm.license_rules import rules
 from cartwheel.llm.license_scan import Scanner, scan_licenses
 from cartwheel.llm.line_dedup import drop_common_lines
 from cartwheel.llm.lm_scoring import lm_scores
-from cartwheel.llm.mixing import mix_sources
+from cartwheel.llm.mixing import balanced_rates, mix_sources
 from cartwheel.llm.near_dedup import near_duplicates
 from cartwheel.llm.quality import score_quality
 from tests.conftest import data_dir
@@ -155,6 +155,34 @@ def test_mix_meets_targets(spark):
     assert mix_sources(documents.limit(0)).count() == 0
 
 
+def test_rates_balance_each_source_with_the_least_entropy(spark):
+    # Sources that must shrink, grow, grow to the full three copies, and vanish; one of them is null.
+    lengths = {"a": [1, 2, 3, 50, 400], "b": [5, 5, 6, 80, 900], None: [7, 9], "d": [4, 4]}
+    wanted = {"a": 0.3, "b": 2.2, None: 3.0, "d": 0.0}
+    rows = [(s, k, 10, 10 * z, 10 * sum(held), wanted[s] * 10 * sum(held)) for s, held in lengths.items() for k, z in enumerate(held)]
+    classes = spark.createDataFrame(rows, "source string, class int, n long, words long, source_size long, target double")
+    got = defaultdict(dict)
+    for r in balanced_rates(classes).collect():
+        got[r.source][r["class"]] = r.rate
+    for source, held in lengths.items():
+        rates = np.array([got[source][k] for k in range(len(held))])
+        size = np.array(held, dtype=float)
+        low, high = -50.0, 50.0
+        for _ in range(200):
+            x = (low + high) / 2
+            low, high = (x, high) if (size * np.minimum(3, np.exp(np.minimum(x * size, 9)))).sum() < wanted[source] * size.sum() else (low, x)
+        assert np.allclose(rates, np.minimum(3, np.exp(np.minimum(low * size, 9))), atol=1e-4)
+        assert math.isclose((rates * size).sum(), wanted[source] * size.sum(), rel_tol=2e-6, abs_tol=1e-9)
+
+
+def test_large_classes_are_mixed_in_parts_without_loss(spark, monkeypatch):
+    documents = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"), F.when(F.col("id") % 3 > 0, "x").alias("source"))
+    whole = {r.source: r.taken for r in mix_sources(documents).groupBy("source").agg(F.sum("taken").alias("taken")).collect()}
+    monkeypatch.setattr(mixing, "PART_ROWS", 70)
+    parts = mix_sources(documents).groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert {r.source: r.taken for r in parts} == whole and all(abs(r.taken - r.target) <= 1 for r in parts)
+
+
 def test_license_notices(spark):
     texts = ["Released under the MIT License. MIT-license!", "GNU General Public License, version 3", "under CC BY-NC 4.0", "limit licensed", "Licensed under the Apache License, Version 2.0."]
     got = {r.doc_id: r for r in scan_licenses(table(spark, texts)).collect()}
