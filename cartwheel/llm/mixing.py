@@ -108,7 +108,8 @@ def _extra_copies(classes: Column, cap: float) -> Column:
 def _numbered_in_class(documents: DataFrame) -> DataFrame:
     """``documents`` with ``i``: the place of each in its source and class, from 1.
 
-    Documents are numbered by size, so that evenly spaced ones have the mean size of their class. Classes of more than PART_ROWS documents are numbered in parts side by side, each from where the one before it ends.
+    Documents are numbered by size, so that evenly spaced ones have the mean size of their class. Classes of more than
+    PART_ROWS documents are numbered in parts side by side, each from where the one before it ends.
     """
     part = F.when(F.col("n") > PART_ROWS, F.pmod(F.xxhash64("doc_id", "size"), F.ceil(F.col("n") / PART_ROWS))).otherwise(0)
     dealt, keys = documents.withColumn("part", part), ["source", "class", "part"]
@@ -144,7 +145,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), ca
               .drop(copies["source"], copies["class"]))
     joined = joined.join(broadcast_if_small(targets), joined["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     wordless = joined.where("size = 0").withColumn("copies", F.lit(0).cast("long"))
-    more = F.expr("(i * extra) div n - ((i - 1) * extra) div n")
+    more = F.expr("(i * extra + n div 2) div n - ((i - 1) * extra + n div 2) div n")
     mixed = _numbered_in_class(joined.where("size > 0")).withColumn("copies", (F.col("whole") + more).cast("long"))
     columns = ["doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")]
     return mixed.select(*columns).unionByName(wordless.select(*columns))
