@@ -16,39 +16,71 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from cartwheel.llm.fm_index import FmIndex
-from cartwheel.llm.words import ALPHANUMERIC, chunks, word_hashes
+from cartwheel.llm.storage import saved
+from cartwheel.llm.words import ALPHANUMERIC, chunks, mix, word_hashes
 
 #: Benchmark text that one pass holds in memory; larger benchmarks take more passes.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
+#: Passes that run in one stage, each in a Python worker of its own; then the documents are written and read again.
+STAGE_PASSES = 4
+#: Phrases that are searched at once.
+SEARCHED = 1 << 16
 SPAN = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 ADDED = {"n_words": T.LongType(), "spans": SPAN, "items": T.ArrayType(T.StringType())}
 
 
+@dataclass
+class Windows:
+    """Distinct phrases of ``size`` words: where each first starts in the benchmark, and the items that hold it.
+
+    The holders of phrase ``k`` are ``holders[bounds[k]:bounds[k + 1]]``, as places in the list of items.
+    """
+
+    size: int
+    starts: np.ndarray
+    bounds: np.ndarray
+    holders: np.ndarray
+
+
 @dataclass
 class Phrases:
-    """Distinct windows of benchmark words by their length, with the items that hold each."""
+    """Benchmark texts as one sequence of word numbers, and the distinct phrases in it by their length."""
 
     vocabulary: np.ndarray
-    windows: dict[int, np.ndarray]
-    items: dict[int, list[list[str]]]
+    words: np.ndarray
+    items: list[str]
+    windows: list[Windows]
 
     @classmethod
     def of(cls, rows: list[tuple[str, bytes]], window: int) -> "Phrases":
-        holders: dict[int, dict[bytes, set[str]]] = {}
-        hashes, bounds = word_hashes([text for _, text in rows], ALPHANUMERIC)
-        for (item, _), start, end in zip(rows, bounds[:-1], bounds[1:]):
-            size = min(window, end - start)
-            for at in range(start, end - size + 1 if size else start):
-                holders.setdefault(size, {}).setdefault(hashes[at:at + size].tobytes(), set()).add(item)
+        found = [word_hashes(held, ALPHANUMERIC) for _, held in chunks([text for _, text in rows])]
+        hashes = np.concatenate([np.zeros(0, np.uint64), *(h for h, _ in found)])
+        counts = np.concatenate([np.zeros(0, np.int64), *(np.diff(b) for _, b in found)])
+        first, sizes = np.cumsum(counts) - counts, np.minimum(counts, window)
+        windows = []
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            own = np.flatnonzero(sizes == size)
+            held = counts[own] - size + 1
+            item = np.repeat(own, held)
+            starts = np.arange(len(item)) - np.repeat(np.cumsum(held) - held, held) + first[item]
+            key = np.zeros(len(starts), dtype=np.uint64)
+            for k in range(size):
+                key = mix(key + hashes[starts + k])
+            order = np.lexsort((item, key))
+            key, item, starts = key[order], item[order], starts[order]
+            new_key = np.ones(len(key), dtype=bool)
+            new_key[1:] = key[1:] != key[:-1]
+            new_pair = new_key.copy()
+            new_pair[1:] |= item[1:] != item[:-1]
+            bounds = np.append(np.flatnonzero(new_key[new_pair]), new_pair.sum())
+            windows.append(Windows(size, starts[new_key].astype(np.int32), bounds.astype(np.int32), item[new_pair].astype(np.int32)))
         vocabulary = np.unique(hashes)
-        found = {size: np.searchsorted(vocabulary, np.frombuffer(b"".join(held), np.uint64).reshape(-1, size))
-                 for size, held in holders.items()}
-        return cls(vocabulary, found, {size: [sorted(x) for x in held.values()] for size, held in holders.items()})
+        return cls(vocabulary, np.searchsorted(vocabulary, hashes).astype(np.int32), [item for item, _ in rows], windows)
 
 
 def _benchmark_runs(texts: list[bytes | None], phrases: Phrases) -> tuple[np.ndarray, ...]:
     """Words of each text; then the runs of known words: symbols (1 separates runs), their documents and word places."""
-    shortest = min(phrases.windows, default=1)
+    shortest = min((w.size for w in phrases.windows), default=1)
     counts, parts = [], [(np.zeros(0, np.int64),) * 3]
     for first, held in chunks(texts):
         hashes, bounds = word_hashes(held, ALPHANUMERIC)
@@ -77,15 +109,16 @@ def find_phrases(texts: list[bytes | None], phrases: Phrases) -> tuple[np.ndarra
     items: list[set[str]] = [set() for _ in texts]
     if len(symbols):
         index, change = FmIndex(symbols), np.zeros(len(symbols) + 1, dtype=np.int64)
-        for size, windows in phrases.windows.items():
-            low, high = index.search(windows + 2)
+        for windows, begin in ((w, k) for w in phrases.windows for k in range(0, len(w.starts), SEARCHED)):
+            starts = windows.starts[begin:begin + SEARCHED]
+            low, high = index.search(phrases.words[starts[:, None] + np.arange(windows.size)].astype(np.int64) + 2)
             which = np.repeat(np.arange(len(low)), high - low)
             rows = np.arange(len(which)) - np.repeat(np.cumsum(high - low) - high + low, high - low) + low[which]
             places = index.locate(rows)
             np.add.at(change, places, 1)
-            np.add.at(change, places + size, -1)
-            for d, w in set(zip(doc[places].tolist(), which.tolist())):
-                items[d].update(phrases.items[size][w])
+            np.add.at(change, places + windows.size, -1)
+            for d, w in set(zip(doc[places].tolist(), (which + begin).tolist())):
+                items[d].update(phrases.items[k] for k in windows.holders[windows.bounds[w]:windows.bounds[w + 1]])
         inside = np.concatenate([[False], np.cumsum(change)[:-1] > 0, [False]])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         for start, end in zip(edges[::2], edges[1::2]):
@@ -139,6 +172,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         phrases = Phrases.of([(r["item"], bytes(r["text"])) for r in rows], window)
         out = out.mapInArrow(_search(phrases, out.schema), out.schema)
+        if block + 1 < blocks and (block + 1) % STAGE_PASSES == 0:
+            out = saved(out, "decontamination")
     return out.drop("__text")
 
 

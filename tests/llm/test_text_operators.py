@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.llm import chat_format, mixing, pseudonyms
+from cartwheel.llm import chat_format, decontamination, mixing, pseudonyms
 from cartwheel.llm.decontamination import contamination
 from cartwheel.llm.license_rules import rules
 from cartwheel.llm.license_scan import Scanner, scan_licenses
@@ -126,6 +126,18 @@ def test_benchmark_passages_match_brute_force(spark):
     assert contamination(documents.limit(0), benchmark).count() == 0
 
 
+def test_benchmarks_of_many_blocks_hit_the_same_passages(spark, monkeypatch):
+    items = [(k, " ".join(f"b{(k * 7 + i) % 90}" for i in range(5 + k))) for k in range(30)] + [(31, "b1 b2 b3"), (None, "b4 b5")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    documents = table(spark, [" ".join(f"b{k}" for k in range(start, start + 40)) for start in range(0, 50, 5)])
+    columns = ["doc_id", "n_words", "n_hit", "spans", "items"]
+    together = contamination(documents, benchmark).select(columns).collect()
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 700)
+    monkeypatch.setattr(decontamination, "STAGE_PASSES", 2)
+    monkeypatch.setattr(decontamination, "SEARCHED", 5)
+    assert sorted(contamination(documents, benchmark).select(columns).collect(), key=str) == sorted(together, key=str)
+
+
 def test_language_model_scores(spark):
     documents = table(spark, random_texts(60))
     train = F.col("doc_id") % 4 != 0
