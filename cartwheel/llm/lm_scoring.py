@@ -5,8 +5,8 @@ word's smoothed share of all training tokens. The numerator needs counts of ``w`
 tokens are dealt out once by their word: each shard counts its words and pairs, compiles them into
 a compact trie, looks up all of its tokens there, and returns one partial sum for each document.
 
-A first pass counts tokens and finds words with a large share of them. Such words are spread over all shards by
-the word before them, and every shard gets their full counts.
+A first pass counts tokens and finds words with a large share of them, and a second counts those words in full. Such words are
+spread over all shards by the word before them, and every shard gets their counts.
 """
 
 from __future__ import annotations
@@ -83,8 +83,19 @@ def _distinct(registers: np.ndarray) -> float:
     return m * math.log(m / empty) if estimate <= 2.5 * m and empty else float(estimate)
 
 
+def _hot_counts(hot: np.ndarray):
+    """How often each word of ``hot`` stands in the training texts of a task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(hot), dtype=np.int64)
+        for _, tokens, _, _ in _parts(batches):
+            place = np.minimum(np.searchsorted(hot, tokens), len(hot) - 1)
+            counts += np.bincount(place[hot[place] == tokens], minlength=len(hot))
+        yield _table(place=np.arange(len(hot)), held=counts)
+    return run
+
+
 def _deal(shards: int, hot: np.ndarray):
-    """One row for each shard and slice: its tokens as packed arrays, sorted by word."""
+    """One row for each slice and shard with tokens of it: these as packed arrays, sorted by word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, tokens, before, owner in _parts(batches):
             train = rows.column("train").to_numpy(zero_copy_only=False)
@@ -93,26 +104,23 @@ def _deal(shards: int, hot: np.ndarray):
             version = np.where(rows.column("doc_id").is_null().to_numpy(zero_copy_only=False), -1 - version, version)
             place = np.searchsorted(hot, tokens)
             is_hot = hot[np.minimum(place, len(hot) - 1)] == tokens if len(hot) else np.zeros(len(tokens), bool)
-            hot_counts = np.bincount(place[is_hot & train[owner]], minlength=len(hot)).astype(np.int64)
             shard = (mix(np.where(is_hot, before, tokens)) >> np.uint64(33)).astype(np.int64) % shards
             context = (mix(before) >> np.uint64(32)).astype(np.uint32)
             order = np.lexsort((tokens, shard))
-            bounds = np.searchsorted(shard[order], np.arange(shards + 1))
-            for k, (start, end) in enumerate(zip(bounds[:-1], bounds[1:])):
-                own = order[start:end]
+            for own in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
                 words, counts = np.unique(tokens[own], return_counts=True)
                 docs, doc = np.unique(owner[own], return_inverse=True)
                 packed = [words, counts.astype(np.uint32), context[own], doc.astype(np.uint16 if len(docs) <= 1 << 16 else np.uint32),
-                          ids[docs], version[docs].astype(np.int64), train[docs], hot_counts]
-                yield pa.RecordBatch.from_arrays([pa.array([k]), *(pa.array([x.tobytes()], pa.binary()) for x in packed)], FIELDS)
+                          ids[docs], version[docs].astype(np.int64), train[docs]]
+                yield pa.RecordBatch.from_arrays([pa.array([int(shard[own[0]])]), *(pa.array([x.tobytes()], pa.binary()) for x in packed)], FIELDS)
     return run
 
 
-FIELDS = ["shard", "words", "counts", "contexts", "docs", "ids", "versions", "train", "hot"]
+FIELDS = ["shard", "words", "counts", "contexts", "docs", "ids", "versions", "train"]
 DEALT = "shard long, " + ", ".join(f"{name} binary" for name in FIELDS[1:])
 
 
-def _score(hot: np.ndarray, unit: float, prior: float):
+def _score(hot: np.ndarray, hot_counts: np.ndarray, unit: float, prior: float):
     def run(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         def read(name: str, kind) -> list[np.ndarray]:
             return [np.frombuffer(x, kind) for x in rows.column(name).to_pylist()]
@@ -130,7 +138,7 @@ def _score(hot: np.ndarray, unit: float, prior: float):
         if len(hot):
             place = np.minimum(np.searchsorted(hot, words), len(hot) - 1)
             shared = hot[place] == words
-            counts[shared] = np.sum(read("hot", np.int64), axis=0)[place[shared]]
+            counts[shared] = hot_counts[place[shared]]
         pair_counts = np.bincount(pair[learnt], minlength=len(pairs))
 
         known, met = counts > 0, pair_counts > 0
@@ -169,10 +177,14 @@ def lm_scores(documents: DataFrame, train: Column, prior: float = PRIOR) -> Data
     common = by_kind[1][by_kind[1]["total"] >= HOT_SHARE * tokens]
     hot = np.sort(common["key"].to_numpy(dtype=np.int64).view(np.uint64))
     shards = max(SHARDS, math.ceil(tokens / SHARD_TOKENS))
+    hot_counts = np.zeros(len(hot), dtype=np.int64)
+    if len(hot):
+        held = rows.where("train").mapInArrow(_hot_counts(hot), "place long, held long").groupBy("place").agg(F.sum("held").alias("held")).toPandas()
+        hot_counts[held["place"]] = held["held"]
 
     unit = prior / (tokens + vocabulary + 1)
     partial = (rows.mapInArrow(_deal(shards, hot), DEALT).groupBy("shard")
-               .applyInArrow(_score(hot, unit, prior), "doc_id long, version long, rows long, n_tokens long, n_known long, base double, score double"))
+               .applyInArrow(_score(hot, hot_counts, unit, prior), "doc_id long, version long, rows long, n_tokens long, n_known long, base double, score double"))
     sums = saved(partial.groupBy("doc_id", "version").agg(*[F.sum(c).alias(c) for c in ("rows", "n_tokens", "n_known", "base", "score")]), "lm_scoring")
     distinct = (sums.where("version IS NULL").agg(F.sum("n_known")).first()[0] or 0) + len(hot)
     first_words = rows.where("train").count()

@@ -16,7 +16,7 @@ from cartwheel.llm.decontamination import contamination
 from cartwheel.llm.license_rules import rules
 from cartwheel.llm.license_scan import Scanner, scan_licenses
 from cartwheel.llm.line_dedup import drop_common_lines
-from cartwheel.llm.lm_scoring import lm_scores
+from cartwheel.llm.lm_scoring import PRIOR, lm_scores
 from cartwheel.llm.mixing import balanced_rates, mix_sources
 from cartwheel.llm.near_dedup import near_duplicates
 from cartwheel.llm.quality import score_quality
@@ -149,7 +149,11 @@ def test_language_model_scores(spark):
     got = lm_scores(documents, train).collect()
     found = sorted((r.doc_id if r.doc_id is not None else -1, r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in got)
     assert len(found) == len(want) and np.allclose(found, want, rtol=1e-9, atol=0)
-    assert all(r.score < 0 for r in got)
+    pairs = Counter(p for i, words in rows if i is None or i % 4 for p in zip(["<start>", *words], words))
+    before = Counter(h for (h, _), n in pairs.items() for _ in range(n))
+    chance = lambda h, w: (pairs[h, w] + PRIOR * (counts[w] + 1) / (total + len(counts) + 1)) / (before[h] + PRIOR)
+    bigram = sorted((len(w), sum(math.log10(chance(*p)) for p in zip(["<start>", *w], w))) for _, w in rows)
+    assert all(abs(r[1] - w[1]) <= 0.01 * w[0] for r, w in zip(sorted((r.n_tokens, r.score) for r in got), bigram))
     unseen = [r for r in got if r.doc_id is not None and r.doc_id % 4 == 0 and r.n_tokens < 1000]
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
     assert lm_scores(documents.limit(0), train).count() == 0
