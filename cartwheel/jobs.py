@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cartwheel import AS_OF
 from cartwheel.functions.masking import register_mask_function, tagged_columns
 from cartwheel.functions.time import utc_day
-from cartwheel.operators import (catalog, customers, governance, intent, loads, marketing, offers, outcomes, quality,
+from cartwheel.operators import (carts, catalog, customers, governance, intent, loads, marketing, offers, outcomes, quality,
                                  recommend, retrieval, sessions)
 from cartwheel.schemas import CUSTOMER_TYPED, PII_COLUMNS
 from cartwheel.session import run_folder, table_folder
@@ -571,7 +571,8 @@ def offer_baskets(spark, base, as_of: datetime = AS_OF):
 
 
 #: Stored tables, published by the jobs above, that hold a customer_id.
-CUSTOMER_STATES = ["customer_profiles", "portal_customers", "offer_store/offers", "offer_store/_quarantine", "offer_snapshot", "sessions", "offer_baskets", "assistant_contexts"]
+CUSTOMER_STATES = ["customer_profiles", "portal_customers", "offer_store/offers", "offer_store/_quarantine", "offer_snapshot", "sessions", "offer_baskets", "assistant_contexts",
+                   "key_violations"]
 CUSTOMER_TABLES = ["customer_profiles", "purchase_history", "clickstream_events", "personalized_offers", "active_sessions",
                    "recommendation_responses"]
 
@@ -612,3 +613,32 @@ def recommendation_outcomes(spark, base, days: int = 7):
     asked = read_raw(spark, base, "recommendation_responses").select("response_id", "requested_at")
     return outcomes.recommendation_outcomes(parse_recommendations(spark, base).join(asked, "response_id"),
                                             typed_clicks(spark, base), typed_purchases(spark, base), days)
+
+
+def carted_together(spark, base, k: int = 10):
+    """For every product the ``k`` products most often put in the same cart, to complete carts and build bundles."""
+    return carts.carted_together(typed_clicks(spark, base), typed_products(spark, base), k)
+
+
+def price_drop_alerts(spark, base, as_of: datetime = AS_OF):
+    """Shoppers who left a product in their cart that now costs less."""
+    return carts.price_drops(typed_clicks(spark, base), typed_products(spark, base), read_raw(spark, base, "product_changes"),
+                             typed_purchases(spark, base), as_of)
+
+
+KEY_VIOLATIONS = "key_violations"
+
+
+def key_integrity_check(spark, base):
+    """Check the keys of the retail tables and publish the rows that break them, with the broken rule, for repair.
+
+    Each row is kept as JSON in the table KEY_VIOLATIONS; the tables themselves stay unchanged."""
+    raw = {name: read_raw(spark, base, name) for name in (*quality.PRIMARY_KEYS, "personalized_offers")}
+    found = [(table, column, "primary_key", quality.repeated_keys(raw[table], column)) for table, column in quality.PRIMARY_KEYS.items()]
+    found += [(table, column, "foreign_key", quality.unmatched_keys(raw[table], column, raw[known])) for table, column, known in quality.FOREIGN_KEYS]
+    broken = reduce(DataFrame.unionByName, [rows.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), "*")
+                                            for table, column, rule, rows in found])
+    rules = spark.createDataFrame([rule[:3] for rule in found], "table_name string, column_name string, rule string")
+    sizes = reduce(DataFrame.unionByName, [rows.agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(name)) for name, rows in raw.items()])
+    violations = spark.read.parquet(snapshots.publish(broken, table_folder(spark, KEY_VIOLATIONS)))
+    return quality.key_report(violations, rules.join(sizes, "table_name"))

@@ -65,3 +65,48 @@ def column_report(table: DataFrame, name: str) -> DataFrame:
         F.lit(f.dataType.simpleString()).alias("data_type"), F.col("rows").alias("row_count"), F.col(f"c{i}.filled").alias("filled"),
         ((F.col("rows") > 0) & (F.col(f"c{i}.masked") == F.col("rows"))).alias("masked")) for i, f in enumerate(fields)]))
     return counts.select(report)
+
+
+def _with_key(table: DataFrame, column: str) -> DataFrame:
+    """Each row's value of ``column`` (NULL if missing or empty), its shopper, and the whole row as JSON."""
+    shopper = F.col("customer_id") if "customer_id" in table.columns else F.lit(None).cast("string")
+    return table.select(F.nullif(F.col(column), F.lit("")).alias("key_value"), shopper.alias("customer_id"), F.to_json(F.struct("*")).alias("row"))
+
+
+def repeated_keys(table: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` is missing or also stands in another row, exact repeats included."""
+    rows = _with_key(table, column)
+    repeated = rows.where("key_value IS NOT NULL").groupBy("key_value").count().where("count > 1").select("key_value")
+    return rows.where("key_value IS NULL").unionByName(rows.join(repeated, "key_value", "left_semi"))
+
+
+def unmatched_keys(table: DataFrame, column: str, known: DataFrame) -> DataFrame:
+    """Rows whose ``column`` is not missing and has no equal in the same column of ``known``."""
+    return _with_key(table, column).where("key_value IS NOT NULL").join(known.select(F.col(column).alias("key_value")), "key_value", "left_anti")
+
+
+def key_report(violations: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row for each of ``rules (table_name, column_name, rule, row_count)``: the rows and values that break it, and whether none does."""
+    keys = ["table_name", "column_name", "rule"]
+    found = (violations.groupBy(*keys, "key_value").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy(*keys).agg(F.sum("n").alias("bad_rows"), F.count("key_value").alias("bad_values")))
+    return (rules.join(found, keys, "left").fillna(0, ["bad_rows", "bad_values"])
+            .select(*keys, "row_count", "bad_rows", "bad_values", (F.col("bad_rows") == 0).alias("passed")))
+
+
+# Keys of the retail tables: the column that identifies a row, and columns that refer to another table.
+PRIMARY_KEYS = {"products": "product_id", "customer_profiles": "customer_id", "purchase_history": "transaction_id",
+                "clickstream_events": "event_id"}
+FOREIGN_KEYS = [("purchase_history", "customer_id", "customer_profiles"), ("purchase_history", "product_id", "products"),
+                ("clickstream_events", "customer_id", "customer_profiles"), ("clickstream_events", "product_id", "products"),
+                ("personalized_offers", "product_id", "products")]
+
+# Reference SQL (DuckDB dialect), used by the tests.
+KEY_INTEGRITY_SQL = " UNION ALL ".join([f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, 'primary_key' AS rule, count(*) AS row_count,
+       count(*) FILTER (coalesce({column}, '') = '' OR n > 1) AS bad_rows,
+       count(DISTINCT {column}) FILTER ({column} <> '' AND n > 1) AS bad_values, bad_rows = 0 AS passed
+FROM (SELECT {column}, count(*) OVER (PARTITION BY {column}) AS n FROM {table})""" for table, column in PRIMARY_KEYS.items()] + [f"""
+SELECT '{table}', '{column}', 'foreign_key', count(*), count(*) FILTER (bad), count(DISTINCT {column}) FILTER (bad), count(*) FILTER (bad) = 0
+FROM (SELECT {column}, coalesce({column}, '') <> '' AND {column} NOT IN (SELECT {column} FROM {known}) AS bad FROM {table})"""
+    for table, column, known in FOREIGN_KEYS])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cartwheel import jobs
-from cartwheel.operators import catalog, customers, governance, intent, loads, marketing, offers, outcomes
+from cartwheel.operators import carts, catalog, customers, governance, intent, loads, marketing, offers, outcomes, quality
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = {
@@ -38,6 +38,9 @@ CASES = {
     "reengagement_audience": customers.REENGAGEMENT_AUDIENCE_SQL,
     "silver_catalog_backfill": catalog.SILVER_BACKFILL_SQL,
     "interest_backtest": outcomes.INTEREST_BACKTEST_SQL,
+    "carted_together": carts.CARTED_TOGETHER_SQL,
+    "price_drop_alerts": carts.PRICE_DROP_ALERTS_SQL,
+    "key_integrity_check": quality.KEY_INTEGRITY_SQL,
 }
 
 
